@@ -14,6 +14,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starlane.operators.layout import range_bucket
+
 # Members per numbering task; keeps each task's sort comfortably in memory.
 ROWS_PER_RANGE = 1_000_000
 
@@ -41,9 +43,7 @@ def dense_keys(
     else:
         probs = [i / ranges for i in range(1, ranges)]
         cuts = sorted(set(members.approxQuantile(order_col, probs, 1.0 / (10 * ranges))))
-        cut_array = F.array(*[F.lit(c) for c in cuts])
-        below = F.size(F.filter(cut_array, lambda c: c <= col))
-        bucket = F.when(col.isNull(), F.lit(len(cuts) + 1)).otherwise(below)
+        bucket = F.when(col.isNull(), F.lit(len(cuts) + 1)).otherwise(range_bucket(col, cuts))
     tagged = members.withColumn("_range", bucket.cast("int"))
     counts = tagged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     # A handful of rows, one per range: a single-task window is fine here.
