@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starlane.session import shared_root
+
 
 def resolve_chains(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
     """Per node: ``top_id`` (first ancestor without a known parent) and ``depth`` (steps to it).
@@ -19,6 +21,7 @@ def resolve_chains(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
     A node whose parent is NULL or names no node is its own top, depth 0.
     Nodes on or leading into a cycle get NULL for both.
     """
+    shared_root(nodes.sparkSession)
     n_nodes = nodes.count()
     ids = nodes.select(F.col(id_col).alias("_id")).where(F.col("_id").isNotNull()).dropDuplicates()
     edges = nodes.select(F.col(id_col).alias("id"), F.col(parent_col).alias("parent"))

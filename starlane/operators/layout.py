@@ -89,7 +89,7 @@ def zorder_key(df: DataFrame, columns: Sequence[str], bits: int = 8) -> Column:
     k = len(columns)
     for bit in range(bits):
         for j, b in enumerate(buckets):
-            z = z | F.shiftleft(F.shiftright(b, bit).bitwiseAND(F.lit(1)), bit * k + j)
+            z = z.bitwiseOR(F.shiftleft(F.shiftright(b, bit).bitwiseAND(F.lit(1)), bit * k + j))
     return z
 
 

@@ -372,3 +372,22 @@ def warehouse_rerun_noop(spark: SparkSession, root: str, as_of: dt.date = DEFAUL
         raise RuntimeError(f"a rerun with no new feed rows wrote {changed}")
     return warehouse_summary(spark, store)
 
+
+
+# The 18 tables of a first warehouse run and their row counts (run date 2023-12-31).
+WAREHOUSE_BUILD_SQL = (
+    "WITH " + GOLD_CTES_SQL[len("WITH "):] + ",\nstock_state AS (" + BRONZE_STOCKS_UPSERT_SQL.replace(
+        "WHERE landed_at < TIMESTAMPTZ '2024-01-01 00:00:00+00'", ""
+    ) + "),\nsnap AS (" + STOCKS_SNAPSHOT_SQL + ")\n"
+    + "\nUNION ALL\n".join(
+        [f"SELECT 'bronze' AS layer, '{n}' AS table_name, (SELECT count(*) FROM {n}) AS row_count"
+         for n in FEED_NAMES if n != "stocks"]
+        + ["SELECT 'bronze', 'stocks', (SELECT count(*) FROM stock_state)",
+           "SELECT 'silver', 'orders_sales', (SELECT count(*) FROM sales)",
+           "SELECT 'silver', 'stocks_snapshot', (SELECT count(*) FROM snap)"]
+        + [f"SELECT 'gold', '{d.name}', (SELECT count(*) FROM {d.name})" for d in W.MEMBER_DIMENSIONS]
+        + ["SELECT 'gold', 'dim_date', (SELECT count(*) FROM dim_date)",
+           "SELECT 'gold', 'fact_sales', (SELECT count(*) FROM sales)",
+           "SELECT 'gold', 'fact_stocks', (SELECT count(*) FROM snap)"]
+    )
+)

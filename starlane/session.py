@@ -1,12 +1,14 @@
 """Session-level helpers: where jobs may write shared intermediate tables.
 
-Jobs that must store tables (bronze/silver/gold layers, lineage cuts) write
-below the cluster's shared folder named by ``spark.checkpoint.dir``; they never
-fall back to a machine-local temporary folder.
+Jobs that store tables (bronze/silver/gold layers, lineage cuts) write below
+the cluster's shared folder named by ``spark.checkpoint.dir``. On a cluster
+that setting is required. Only a local-mode session without it (a laptop or a
+test) gets a fresh scratch folder of its own.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,15 +19,17 @@ BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def shared_root(spark: SparkSession) -> str:
-    """Return the shared folder the cluster names in ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder named by ``spark.checkpoint.dir``; also the RDD checkpoint folder."""
+    sc = spark.sparkContext
+    jdir = sc._jsc.sc().getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or (jdir.get() if jdir.isDefined() else None)
     if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that store tables need a shared folder"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs that store tables need a shared folder")
+        root = tempfile.mkdtemp(prefix="starlane-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not jdir.isDefined():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

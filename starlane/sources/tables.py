@@ -144,6 +144,22 @@ class TableStore:
         df.write.mode("errorifexists").parquet(target)
         return target
 
+    def write_load(self, layer: str, name: str, df: DataFrame, load_id: int) -> None:
+        """Write ``df`` as load ``load_id``, creating the table if needed.
+
+        Idempotent per load id: if the load is written again (a streaming
+        micro-batch replayed after a failure), readers keep the first
+        committed copy. Load 0 of a new table starts generation 0.
+        """
+        g = self._current_generation(layer, name)
+        if g is None:
+            gens = self._generations(layer, name)
+            g = (max(gens) + 1) if gens else 0
+        if load_id != 0 and self._current_generation(layer, name) is None:
+            # A table's first committed load must be load 0 for readers to find it.
+            self._write(df.limit(0), f"{self.path(layer, name)}/gen={g}", 0)
+        self._write(df, f"{self.path(layer, name)}/gen={g}", load_id)
+
     def write_first(self, layer: str, name: str, df: DataFrame) -> None:
         """First load: the table becomes exactly ``df`` (a new generation if it existed)."""
         gens = self._generations(layer, name)
