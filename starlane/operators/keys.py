@@ -32,7 +32,9 @@ def dense_keys(
     """Number ``members`` start, start+1, ... in ascending ``order_col``, NULL last.
 
     ``order_col`` must be numeric and identify the member (one row per value),
-    which is how dimension members are built.
+    which is how dimension members are built. Up to ``rows_per_range``
+    members are numbered by one ordered window task; beyond that the
+    members are split into key ranges numbered in parallel.
     """
     col = F.col(order_col)
     # Members are read several times below (count, cut points, numbering);
@@ -42,11 +44,12 @@ def dense_keys(
     total = members.where(col.isNotNull()).count()
     ranges = max(1, math.ceil(total / rows_per_range))
     if ranges == 1:
-        bucket = F.when(col.isNull(), F.lit(1)).otherwise(F.lit(0))
-    else:
-        probs = [i / ranges for i in range(1, ranges)]
-        cuts = sorted(set(members.approxQuantile(order_col, probs, 1.0 / (10 * ranges))))
-        bucket = F.when(col.isNull(), F.lit(len(cuts) + 1)).otherwise(range_bucket(col, cuts))
+        # Few enough members for one task: number them with a single ordered window.
+        w = Window.orderBy(F.asc_nulls_last(order_col))
+        return members.withColumn(key_name, (F.lit(start - 1) + F.row_number().over(w)).cast("long"))
+    probs = [i / ranges for i in range(1, ranges)]
+    cuts = sorted(set(members.approxQuantile(order_col, probs, 1.0 / (10 * ranges))))
+    bucket = F.when(col.isNull(), F.lit(len(cuts) + 1)).otherwise(range_bucket(col, cuts))
     tagged = members.withColumn("_range", bucket.cast("int"))
     counts = tagged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     # A handful of rows, one per range: a single-task window is fine here.
