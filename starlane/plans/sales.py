@@ -592,7 +592,8 @@ ORDER_FULFILMENT_DAYS_SQL = """
 WITH h AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY order_id
-      ORDER BY landed_at DESC, store_id ASC NULLS LAST, order_date ASC NULLS LAST) AS rn
+      ORDER BY landed_at DESC, store_id ASC NULLS LAST, order_date ASC NULLS LAST, customer_id ASC NULLS LAST,
+               staff_id ASC NULLS LAST, order_status ASC NULLS LAST, shipped_date ASC NULLS LAST) AS rn
     FROM (SELECT DISTINCT * FROM store_orders)) WHERE rn = 1
 )
 SELECT store_id, CAST(date_trunc('month', order_date) AS DATE) AS month, count(*) AS orders,
@@ -603,11 +604,18 @@ GROUP BY 1, 2
 
 
 def fulfilment_days(store_orders: DataFrame) -> DataFrame:
-    """Average and maximum order-to-shipment days per store and month, completed orders only."""
+    """Average and maximum order-to-shipment days per store and month, completed orders only.
+
+    Each order counts in its current version: latest landing, ties broken by
+    store, order date, customer, staff, status and shipped date (NULL last),
+    so a re-send carrying a shipped date wins over one without it.
+    """
     headers = latest_one_per_key(
         store_orders,
         ["order_id"],
-        [F.col("landed_at").desc(), F.asc_nulls_last("store_id"), F.asc_nulls_last("order_date")],
+        [F.col("landed_at").desc()]
+        + [F.asc_nulls_last(c) for c in
+           ("store_id", "order_date", "customer_id", "staff_id", "order_status", "shipped_date")],
     )
     done = headers.where(
         (F.col("order_status") == 4) & F.col("order_date").isNotNull() & F.col("shipped_date").isNotNull()
