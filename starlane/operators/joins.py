@@ -6,8 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from starlane.session import BROADCAST_ROW_LIMIT
+from starlane.session import BROADCAST_BYTE_LIMIT, BROADCAST_ROW_LIMIT
 
 
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
@@ -15,14 +16,40 @@ def row_count_at_most(df: DataFrame, limit: int) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is proven below ``max_rows``.
+def measured_size(df: DataFrame, max_rows: int) -> tuple[int, int]:
+    """Rows and approximate bytes of at most ``max_rows + 1`` rows of ``df``, in one job.
 
+    Bytes count 8 per fixed-width value plus the UTF-8 length of every text
+    value, so wide names are paid for as they are.
+    """
+    text = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    fixed = len(df.columns) - len(text)
+    width = F.lit(8 * fixed)
+    for c in text:
+        width = width + F.coalesce(F.octet_length(F.col(c)), F.lit(0))
+    row = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.coalesce(F.sum(width), F.lit(0))).first()
+    return int(row[0]), int(row[1])
+
+
+def bounded_broadcast(
+    df: DataFrame,
+    max_rows: int = BROADCAST_ROW_LIMIT,
+    max_bytes: int = BROADCAST_BYTE_LIMIT,
+    base: DataFrame | None = None,
+) -> DataFrame:
+    """Mark ``df`` for broadcast only when its rows and bytes are proven below the limits.
+
+    The check reads at most ``max_rows + 1`` rows. When ``df`` is derived
+    through joins, pass the scan it grows from as ``base``: a base already
+    over the row limit rules the broadcast out without running the joins.
     Larger inputs are returned unmarked and joined by shuffling both sides,
-    where adaptive execution may still switch to a broadcast from the sizes it
-    measures at run time.
+    where adaptive execution may still switch to a broadcast from the sizes
+    it measures at run time.
     """
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+    if base is not None and not row_count_at_most(base, max_rows):
+        return df
+    rows, size = measured_size(df, max_rows)
+    return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df
 
 
 def null_safe_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]):

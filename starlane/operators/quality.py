@@ -80,7 +80,8 @@ def quarantine_reason(order_items: DataFrame, store_orders: DataFrame, products:
     zero_quantity. Negative quantities are returns and pass.
     """
     known_products = bounded_broadcast(
-        products.select(F.col("product_id").alias("_kp")).where(F.col("_kp").isNotNull()).dropDuplicates()
+        products.select(F.col("product_id").alias("_kp")).where(F.col("_kp").isNotNull()).dropDuplicates(),
+        base=products,
     )
     known_orders = store_orders.select(F.col("order_id").alias("_ko")).where(F.col("_ko").isNotNull()).dropDuplicates()
     x = order_items.join(known_products, order_items["product_id"] == known_products["_kp"], "left")
@@ -111,6 +112,7 @@ def late_headers(store_orders: DataFrame, min_lag_days: int = 2) -> DataFrame:
     )
     lag = F.datediff(F.col("_day"), F.col("order_date"))
     late = dated.withColumn("lag_days", lag).where(F.col("lag_days") > min_lag_days)
-    joined = late.join(bounded_broadcast(marks), "_day", "left")
+    # One row per landing day: bounded by the calendar span, not by data volume.
+    joined = late.join(F.broadcast(marks), "_day", "left")
     skipped = F.coalesce(F.col("order_date") <= F.col("_mark"), F.lit(False))
     return joined.select("order_id", "order_date", "landed_at", "lag_days", skipped.alias("skipped"))

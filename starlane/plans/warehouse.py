@@ -54,22 +54,33 @@ def orders_sales(
     line k times. Ids come from the looked-up side, so a dangling id becomes
     NULL. Names are ``first || ' ' || last`` and NULL when either part is.
 
-    Plan: the product lookup is denormalised with brands and categories first
-    (one small table instead of three joins on the big side); lines meet
-    order headers in one sort-merge join on ``order_id``; the other lookups
-    are broadcast when their row counts are proven small, else shuffled.
+    Plan: lookups keyed on header columns (customers, staffs, stores) are
+    joined to the order headers first - headers are several times fewer than
+    lines, and a left join through the header gives the same rows as one
+    after it. Products are denormalised with brands and categories likewise.
+    The lines then take two joins, on ``order_id`` and ``product_id``; every
+    lookup is broadcast only when its size is proven small, else shuffled,
+    and adaptive execution splits a hot product or order.
     """
     lines = order_items.select(
         "order_id", "item_id", F.col("product_id").alias("_line_product_id"),
         "quantity", "list_price", "discount",
     )
-    headers = store_orders.select(
-        F.col("order_id").alias("_h_order_id"),
-        F.col("customer_id").alias("_h_customer_id"),
-        F.col("staff_id").alias("_h_staff_id"),
-        F.col("store_id").alias("_h_store_id"),
-        "order_date",
+    headers = store_orders.select("order_id", "customer_id", "staff_id", "store_id", "order_date")
+    cust = customers.select(F.col("customer_id").alias("_c_id"), "customer_id", full_name().alias("customer_name"))
+    staff = bounded_broadcast(staffs.select(F.col("staff_id").alias("_s_id"), "staff_id",
+                                            full_name().alias("staff_name")))
+    store = bounded_broadcast(stores.select(F.col("store_id").alias("_st_id"), "store_id", "store_name"))
+    h = headers.select(
+        F.col("order_id").alias("_h_order_id"), F.col("customer_id").alias("_h_customer_id"),
+        F.col("staff_id").alias("_h_staff_id"), F.col("store_id").alias("_h_store_id"), "order_date",
     )
+    h = h.join(bounded_broadcast(cust), h["_h_customer_id"] == cust["_c_id"], "left")
+    h = h.join(staff, h["_h_staff_id"] == staff["_s_id"], "left")
+    h = h.join(store, h["_h_store_id"] == store["_st_id"], "left")
+    h = h.select("_h_order_id", "order_date", "customer_id", "customer_name", "staff_id", "staff_name",
+                 "store_id", "store_name")
+
     b = bounded_broadcast(brands.select(F.col("brand_id").alias("_b_id"), "brand_name"))
     c = bounded_broadcast(categories.select(F.col("category_id").alias("_c_id"), "category_name"))
     prod = products.select("product_id", "product_name", "brand_id", "category_id")
@@ -78,15 +89,9 @@ def orders_sales(
         .join(c, prod["category_id"] == c["_c_id"], "left")
         .select("product_id", "product_name", "brand_name", "category_name")
     )
-    cust = customers.select("customer_id", full_name().alias("customer_name"))
-    staff = bounded_broadcast(staffs.select("staff_id", full_name().alias("staff_name")))
-    store = bounded_broadcast(stores.select("store_id", "store_name"))
-
-    x = lines.join(headers, lines["order_id"] == headers["_h_order_id"], "left")
-    x = x.join(bounded_broadcast(prod), x["_line_product_id"] == prod["product_id"], "left")
-    x = x.join(bounded_broadcast(cust), x["_h_customer_id"] == cust["customer_id"], "left")
-    x = x.join(staff, x["_h_staff_id"] == staff["staff_id"], "left")
-    x = x.join(store, x["_h_store_id"] == store["store_id"], "left")
+
+    x = lines.join(bounded_broadcast(h, base=store_orders), lines["order_id"] == h["_h_order_id"], "left")
+    x = x.join(bounded_broadcast(prod, base=products), x["_line_product_id"] == prod["product_id"], "left")
     return x.select(*SALES_COLUMNS)
 
 
