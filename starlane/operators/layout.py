@@ -49,14 +49,17 @@ def file_stats(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame
 def compact(spark: SparkSession, source: str, target: str, target_rows: int = 1_000_000) -> DataFrame:
     """Rewrite the Parquet table at ``source`` into files of about ``target_rows`` rows at ``target``.
 
-    The row count comes from Parquet footers; scan partitions are merged with
-    ``coalesce`` (no shuffle), and ``maxRecordsPerFile`` caps each file. All
+    The row count comes from Parquet footers. A round-robin repartition into
+    ``ceil(rows / target_rows)`` partitions spreads rows evenly over the files
+    (merging scan partitions without a shuffle would leave them uneven), and
+    ``maxRecordsPerFile`` caps each file. Spark sorts rows before a
+    round-robin split, so a retried task rebuilds the same files. All
     columns, audit columns included, are carried unchanged.
     """
     df = spark.read.parquet(source)
     rows = df.count()
     n_files = max(1, math.ceil(rows / target_rows))
-    df.coalesce(n_files).write.option("maxRecordsPerFile", target_rows).mode("errorifexists").parquet(target)
+    df.repartition(n_files).write.option("maxRecordsPerFile", target_rows).mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 
