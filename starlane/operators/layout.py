@@ -87,7 +87,10 @@ def zorder_key(df: DataFrame, columns: Sequence[str], bits: int = 8) -> Column:
     for c in columns:
         cuts = sorted(set(v for v in df.approxQuantile(c, probs, 1.0 / (4 * n)) if v is not None))
         b = F.when(F.col(c).isNull(), F.lit(0)).otherwise(range_bucket(F.col(c), cuts) + 1)
-        buckets.append(F.least(b, F.lit(n - 1)).cast("long"))
+        # Spread the column's buckets over all ``bits`` bits, so a column with
+        # few distinct values still owns the high bits of the interleaving.
+        used = len(cuts) + 2
+        buckets.append(F.least(F.floor(b * F.lit(n) / F.lit(used)), F.lit(n - 1)).cast("long"))
     z = F.lit(0).cast("long")
     k = len(columns)
     for bit in range(bits):
@@ -113,6 +116,11 @@ def cluster(df: DataFrame, columns: Sequence[str], n_files: int = 64) -> DataFra
 def write_clustered(
     spark: SparkSession, source: str, target: str, columns: Sequence[str], n_files: int = 64
 ) -> DataFrame:
-    """Rewrite the table at ``source`` clustered on ``columns`` into ``target``."""
-    cluster(spark.read.parquet(source), columns, n_files).write.mode("errorifexists").parquet(target)
+    """Rewrite the table at ``source`` clustered on ``columns`` into ``target``.
+
+    Files below ``source`` are found recursively, so a table stored in
+    sub-folders (one per landing month, say) is read whole.
+    """
+    src = spark.read.option("recursiveFileLookup", "true").parquet(source)
+    cluster(src, columns, n_files).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)

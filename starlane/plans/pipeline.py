@@ -243,8 +243,9 @@ def warehouse_specs(
 
 
 def warehouse_summary(spark: SparkSession, store: TableStore) -> DataFrame:
-    """One row per stored table: layer, table_name, row_count (a count job per table)."""
-    rows = [(layer, name, store.row_count(layer, name)) for layer, name in SUMMARY_ORDER]
+    """One row per stored table: layer, table_name, row_count (all counted in one job)."""
+    counts = store.row_counts(list(SUMMARY_ORDER))
+    rows = [(layer, name, n) for (layer, name), n in zip(SUMMARY_ORDER, counts)]
     return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
 
 

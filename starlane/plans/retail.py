@@ -350,7 +350,8 @@ def bronze_first_load(spark: SparkSession, root: str) -> DataFrame:
         for name in FEED_NAMES:
             store.write_first("bronze", name, feeds[name])
             check_declared_schema(store, name)
-    rows = [(name, store.row_count("bronze", name)) for name in FEED_NAMES]
+    counts = store.row_counts([("bronze", name) for name in FEED_NAMES])
+    rows = list(zip(FEED_NAMES, counts))
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 

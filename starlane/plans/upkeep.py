@@ -36,10 +36,8 @@ def spec_driven_load(spark: SparkSession, root: str) -> DataFrame:
         validate_spec(spec)
     first = {s.name: load_table(store, s) for s in specs}
     second = {s.name: load_table(store, s) for s in specs}
-    rows = [
-        (s.name, s.strategy, first[s.name], second[s.name], store.row_count("bronze", s.name))
-        for s in specs
-    ]
+    counts = store.row_counts([("bronze", s.name) for s in specs])
+    rows = [(s.name, s.strategy, first[s.name], second[s.name], n) for s, n in zip(specs, counts)]
     return spark.createDataFrame(
         rows, "table_name string, strategy string, first_run string, second_run string, row_count bigint"
     )

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlane.functions.columns import date_key, date_parts, full_name
-from starlane.operators.joins import anti_join_null_safe, bounded_broadcast
+from starlane.operators.joins import anti_join_null_safe, bounded_broadcast, bounded_broadcasts
 from starlane.operators.keys import dense_keys
 from starlane.operators.latest import smallest_tuple_per_key
 
@@ -67,26 +67,27 @@ def orders_sales(
         "quantity", "list_price", "discount",
     )
     headers = store_orders.select("order_id", "customer_id", "staff_id", "store_id", "order_date")
-    cust = customers.select(F.col("customer_id").alias("_c_id"), "customer_id", full_name().alias("customer_name"))
-    staff = bounded_broadcast(staffs.select(F.col("staff_id").alias("_s_id"), "staff_id",
-                                            full_name().alias("staff_name")))
-    store = bounded_broadcast(stores.select(F.col("store_id").alias("_st_id"), "store_id", "store_name"))
+    cust, staff, store, b, c = bounded_broadcasts([
+        customers.select(F.col("customer_id").alias("_c_id"), "customer_id", full_name().alias("customer_name")),
+        staffs.select(F.col("staff_id").alias("_s_id"), "staff_id", full_name().alias("staff_name")),
+        stores.select(F.col("store_id").alias("_st_id"), "store_id", "store_name"),
+        brands.select(F.col("brand_id").alias("_b_id"), "brand_name"),
+        categories.select(F.col("category_id").alias("_k_id"), "category_name"),
+    ])
     h = headers.select(
         F.col("order_id").alias("_h_order_id"), F.col("customer_id").alias("_h_customer_id"),
         F.col("staff_id").alias("_h_staff_id"), F.col("store_id").alias("_h_store_id"), "order_date",
     )
-    h = h.join(bounded_broadcast(cust), h["_h_customer_id"] == cust["_c_id"], "left")
+    h = h.join(cust, h["_h_customer_id"] == cust["_c_id"], "left")
     h = h.join(staff, h["_h_staff_id"] == staff["_s_id"], "left")
     h = h.join(store, h["_h_store_id"] == store["_st_id"], "left")
     h = h.select("_h_order_id", "order_date", "customer_id", "customer_name", "staff_id", "staff_name",
                  "store_id", "store_name")
 
-    b = bounded_broadcast(brands.select(F.col("brand_id").alias("_b_id"), "brand_name"))
-    c = bounded_broadcast(categories.select(F.col("category_id").alias("_c_id"), "category_name"))
     prod = products.select("product_id", "product_name", "brand_id", "category_id")
     prod = (
         prod.join(b, prod["brand_id"] == b["_b_id"], "left")
-        .join(c, prod["category_id"] == c["_c_id"], "left")
+        .join(c, prod["category_id"] == c["_k_id"], "left")
         .select("product_id", "product_name", "brand_name", "category_name")
     )
 

@@ -58,6 +58,10 @@ class _FileSystem:
         fs, p = self._fs(path)
         return bool(fs.exists(p))
 
+    def touch(self, path: str) -> None:
+        fs, p = self._fs(path)
+        fs.create(p, True).close()
+
     def list_dirs(self, path: str) -> list[str]:
         fs, p = self._fs(path)
         if not fs.exists(p):
@@ -126,7 +130,10 @@ class TableStore:
         loads = self.loads(layer, name)
         if not loads:
             raise FileNotFoundError(f"table {layer}.{name} has no committed load")
-        df = self.spark.read.option("mergeSchema", "true").parquet(*[ld.path for ld in loads])
+        # Footers are merged only for a table widened by a schema-merging append;
+        # merging is a Spark job of its own, so plain tables skip it.
+        widened = self._fs.exists(f"{self.path(layer, name)}/_widened")
+        df = self.spark.read.option("mergeSchema", str(widened).lower()).parquet(*[ld.path for ld in loads])
         if with_load_id:
             load_id = F.regexp_extract(F.col("_metadata.file_path"), r"_load_id=(\d+)", 1)
             df = df.withColumn("_load_id", load_id.cast("long"))
@@ -135,6 +142,18 @@ class TableStore:
     def row_count(self, layer: str, name: str) -> int:
         return self.read(layer, name).count()
 
+    def row_counts(self, tables: list[tuple[str, str]]) -> list[int]:
+        """Row counts of several tables, computed in one Spark job."""
+        parts = [
+            self.read(layer, name).agg(F.lit(i).alias("_i"), F.count(F.lit(1)).alias("_n"))
+            for i, (layer, name) in enumerate(tables)
+        ]
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p)
+        got = {r["_i"]: r["_n"] for r in union.collect()}
+        return [int(got[i]) for i in range(len(tables))]
+
     def schema(self, layer: str, name: str) -> T.StructType:
         return self.read(layer, name).schema
 
@@ -195,6 +214,7 @@ class TableStore:
             for f in df.schema.fields:
                 if f.name in stored_types and stored_types[f.name] != f.dataType:
                     raise SchemaMismatchError(f"column {f.name} changes type in {layer}.{name}")
+            self._fs.touch(f"{self.path(layer, name)}/_widened")
         batch = df.persist() if skip_empty else df
         try:
             if skip_empty and batch.isEmpty():

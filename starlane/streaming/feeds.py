@@ -25,7 +25,7 @@ LINE_KEY = FEED_KEYS["order_items"]
 STOCK_KEY = FEED_KEYS["stocks"]
 
 
-def read_feed_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int = 8) -> DataFrame:
+def read_feed_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int = 32) -> DataFrame:
     """A feed landing folder as a stream, oldest files first, with the declared schema."""
     return (
         spark.readStream.schema(FEED_SCHEMAS[table])
