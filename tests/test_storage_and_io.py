@@ -115,9 +115,16 @@ def test_compact_and_cluster_keep_every_row(spark):
     assert clustered.exceptAll(original).count() == 0 and original.exceptAll(clustered).count() == 0
     target = os.path.join(scratch(), "z")
     clustered.write.parquet(target)
-    stats = file_stats(spark.read.parquet(target), ["a"]).collect()
-    spans = [int(s.max_value) - int(s.min_value) for s in stats if s.row_count]
-    assert max(spans) < 96
+    # Unclustered files each span nearly the whole range of both columns
+    # (normalised spans summing to about 2); clustered files must be far narrower.
+    stats = file_stats(spark.read.parquet(target), ["a", "b"]).collect()
+    spans: dict[str, list[float]] = {}
+    full = {"a": 96.0, "b": 999.0}
+    for st in stats:
+        if st.row_count and st.min_value is not None:
+            spans.setdefault(st.file_path, []).append((int(st.max_value) - int(st.min_value)) / full[st.column_name])
+    mean = sum(sum(v) for v in spans.values()) / len(spans)
+    assert mean < 1.2, mean
 
 
 def test_rollback_rows_restore_the_old_state(spark):
