@@ -269,3 +269,29 @@ def run_warehouse(
         if spec.layer == "bronze" and outcome[f"{spec.layer}.{spec.name}"] == "first":
             check_declared_schema(store, spec.name)
     return outcome
+
+
+def replay_by_landing_day(
+    spark: SparkSession,
+    feeds: Mapping[str, DataFrame],
+    store: TableStore,
+    as_of: dt.date,
+    days: list[dt.date],
+    calendar_range: tuple[dt.date, dt.date] = (W.CALENDAR_START, W.CALENDAR_END),
+) -> list[dict[str, str]]:
+    """Run the whole job once per landing day, in date order, on the rows landed so far.
+
+    The first day gives every table its first load; each later day takes the
+    incremental loads. Feeds without ``landed_at`` (fixed reference feeds) are
+    offered whole every day. Returns what happened per table, per day.
+    """
+    from starlane.functions.columns import utc_date
+
+    outcomes = []
+    for day in sorted(days):
+        landed = {
+            name: (df.where(utc_date("landed_at") <= F.lit(day)) if "landed_at" in df.columns else df)
+            for name, df in feeds.items()
+        }
+        outcomes.append(run_warehouse(spark, landed, store, as_of, calendar_range))
+    return outcomes

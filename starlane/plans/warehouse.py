@@ -58,9 +58,10 @@ def orders_sales(
     joined to the order headers first - headers are several times fewer than
     lines, and a left join through the header gives the same rows as one
     after it. Products are denormalised with brands and categories likewise.
-    The lines then take two joins, on ``order_id`` and ``product_id``; every
-    lookup is broadcast only when its size is proven small, else shuffled,
-    and adaptive execution splits a hot product or order.
+    The lines then take two joins, on ``order_id`` and ``product_id``.
+    Lookup scans are broadcast only when a row and byte probe proves them
+    small; the two line joins are sized by Spark itself, and adaptive
+    execution splits a hot product or order.
     """
     lines = order_items.select(
         "order_id", "item_id", F.col("product_id").alias("_line_product_id"),
@@ -91,8 +92,11 @@ def orders_sales(
         .select("product_id", "product_name", "brand_name", "category_name")
     )
 
-    x = lines.join(bounded_broadcast(h, base=store_orders), lines["order_id"] == h["_h_order_id"], "left")
-    x = x.join(bounded_broadcast(prod, base=products), x["_line_product_id"] == prod["product_id"], "left")
+    # The header and product sides grow with the data: Spark sizes them from
+    # scan statistics and, with adaptive execution, from the shuffled bytes,
+    # and broadcasts them only below its threshold.
+    x = lines.join(h, lines["order_id"] == h["_h_order_id"], "left")
+    x = x.join(prod, x["_line_product_id"] == prod["product_id"], "left")
     return x.select(*SALES_COLUMNS)
 
 
