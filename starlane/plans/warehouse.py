@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlane.functions.columns import date_key, date_parts, full_name
-from starlane.operators.joins import anti_join_null_safe, bounded_broadcast, bounded_broadcasts
+from starlane.operators.joins import anti_join_null_safe, bounded_broadcasts
 from starlane.operators.keys import dense_keys
 from starlane.operators.latest import smallest_tuple_per_key
 
@@ -167,12 +167,21 @@ FACT_SALES_COLUMNS = (
 )
 
 
-def _lookup(rows: DataFrame, dim: DataFrame, id_col: str, sk_col: str, on: str | None = None) -> DataFrame:
-    """Left-join ``rows`` to a dimension's (id, sk); NULL or unknown ids give NULL keys."""
-    key = dim.select(F.col(id_col).alias(f"_k_{sk_col}"), sk_col).where(F.col(f"_k_{sk_col}").isNotNull())
-    key = bounded_broadcast(key)
-    src = on or id_col
-    return rows.join(key, rows[src] == key[f"_k_{sk_col}"], "left").drop(f"_k_{sk_col}")
+def _key_table(dim: DataFrame, id_col: str, sk_col: str) -> DataFrame:
+    return dim.select(F.col(id_col).alias(f"_k_{sk_col}"), sk_col).where(F.col(f"_k_{sk_col}").isNotNull())
+
+
+def _lookup(rows: DataFrame, key: DataFrame, id_col: str, sk_col: str) -> DataFrame:
+    """Left-join ``rows`` to a dimension's (id, sk) table; NULL or unknown ids give NULL keys."""
+    return rows.join(key, rows[id_col] == key[f"_k_{sk_col}"], "left").drop(f"_k_{sk_col}")
+
+
+def _lookups(rows: DataFrame, dims: list[tuple[DataFrame, str, str]]) -> DataFrame:
+    """Several key lookups; the (id, sk) tables are size-probed together in one job."""
+    keys = bounded_broadcasts([_key_table(d, i, k) for d, i, k in dims])
+    for key, (_, id_col, sk_col) in zip(keys, dims):
+        rows = _lookup(rows, key, id_col, sk_col)
+    return rows
 
 
 def _date_lookup(rows: DataFrame, date_col: str, calendar: DataFrame) -> DataFrame:
@@ -190,10 +199,12 @@ def fact_sales(
     calendar: DataFrame,
 ) -> DataFrame:
     """Each sales row with its five surrogate keys, ids, date and measures."""
-    x = _lookup(sales, dim_products, "product_id", "product_sk")
-    x = _lookup(x, dim_customers, "customer_id", "customer_sk")
-    x = _lookup(x, dim_staffs, "staff_id", "staff_sk")
-    x = _lookup(x, dim_stores, "store_id", "store_sk")
+    x = _lookups(sales, [
+        (dim_products, "product_id", "product_sk"),
+        (dim_customers, "customer_id", "customer_sk"),
+        (dim_staffs, "staff_id", "staff_sk"),
+        (dim_stores, "store_id", "store_sk"),
+    ])
     x = _date_lookup(x, "order_date", calendar)
     return x.select(*FACT_SALES_COLUMNS)
 
@@ -207,8 +218,7 @@ def fact_stocks(
     snapshot: DataFrame, dim_products: DataFrame, dim_stores: DataFrame, calendar: DataFrame
 ) -> DataFrame:
     """Snapshot rows with product, store and date keys; unsold products get a NULL key."""
-    x = _lookup(snapshot, dim_products, "product_id", "product_sk")
-    x = _lookup(x, dim_stores, "store_id", "store_sk")
+    x = _lookups(snapshot, [(dim_products, "product_id", "product_sk"), (dim_stores, "store_id", "store_sk")])
     x = _date_lookup(x, "dt_stock", calendar)
     return x.select("product_sk", "store_sk", "date_sk", "quantity")
 
