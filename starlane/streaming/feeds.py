@@ -11,12 +11,11 @@ loses nor repeats rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starlane.functions.columns import net_amount, utc_date
-from starlane.operators.joins import anti_join_null_safe
 from starlane.operators.latest import latest_one_per_key
 from starlane.sources.feeds import FEED_KEYS, FEED_SCHEMAS
 from starlane.sources.tables import TableStore
@@ -56,8 +55,16 @@ def _earlier(store: TableStore, layer: str, name: str, batch_id: int) -> DataFra
 
 # ------------------------------------------------------- order-line dedup
 
+def _arrival_order() -> Column:
+    """Sort key of a line among its copies: earliest landing, then smallest measures, NULL last."""
+    parts = [F.col("landed_at")]
+    for c in ("quantity", "list_price", "discount"):
+        parts += [F.col(c).isNull(), F.col(c)]
+    return F.struct(*parts)
+
+
 def first_arrivals(batch: DataFrame) -> DataFrame:
-    """One line per key within a batch: earliest landing, then smallest measures (NULL last)."""
+    """One line per key within a static batch: earliest landing, then smallest measures (NULL last)."""
     order = [F.col("landed_at").asc(), F.asc_nulls_last("quantity"), F.asc_nulls_last("list_price"),
              F.asc_nulls_last("discount")]
     return latest_one_per_key(batch, list(LINE_KEY), order)
@@ -66,18 +73,33 @@ def first_arrivals(batch: DataFrame) -> DataFrame:
 def dedup_order_lines(spark: SparkSession, landing: str, store: TableStore, checkpoint: str) -> DataFrame:
     """Stream order lines into bronze keeping only the first arrival of each line key.
 
-    Each batch keeps its first arrival per key and drops keys already stored
-    by earlier batches (null-safe key comparison).
+    A streaming aggregation keeps, per line key (NULL parts grouping
+    together, so keys compare null-safely), the best row seen so far and
+    when the key was first and last seen; its state lives in the state store,
+    partitioned by key, so a micro-batch costs what it brings rather than the
+    size of the table. Each batch appends the keys first seen in it. Lines
+    arrive in landing order, so a key's first batch holds its earliest line.
     """
+    lines = read_feed_stream(spark, landing, "order_items")
+    row = F.struct(*[F.col(c) for c in lines.columns])
+    # In a streaming query the current timestamp is the micro-batch's own time.
+    seen = lines.select(*LINE_KEY, row.alias("row"), _arrival_order().alias("_order"),
+                        F.current_timestamp().alias("_batch_time"))
+    best = seen.groupBy(*LINE_KEY).agg(
+        F.min_by("row", "_order").alias("row"),
+        F.min("_batch_time").alias("_first_seen"),
+        F.max("_batch_time").alias("_last_seen"),
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = first_arrivals(batch)
-        stored = _earlier(store, "bronze", "order_items", batch_id)
-        if stored is not None:
-            fresh = anti_join_null_safe(fresh, stored, LINE_KEY)
+        fresh = batch.where(F.col("_first_seen") == F.col("_last_seen")).select("row.*")
         store.write_load("bronze", "order_items", fresh, batch_id)
 
-    _run(read_feed_stream(spark, landing, "order_items"), handle, checkpoint)
+    query = (
+        best.writeStream.outputMode("update").foreachBatch(handle)
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
     return store.read("bronze", "order_items")
 
 
