@@ -32,7 +32,7 @@ from starlane.sources.feeds import read_table
 
 LINE_COLUMNS = ("order_id", "item_id", "product_id", "quantity", "list_price", "discount")
 
-# DuckDB form of the sales lines, shared by the reference statements below.
+# DuckDB form of the sales lines, shared by the DuckDB statements below.
 SALES_LINES_SQL = """
 WITH items AS (
   SELECT DISTINCT order_id, item_id, product_id, quantity, list_price, discount

@@ -27,7 +27,7 @@ EXACT = [
 
 
 @pytest.mark.parametrize("name,sql", EXACT, ids=[n for n, _ in EXACT])
-def test_report_matches_reference_sql(spark, root, duck, name, sql):
+def test_report_matches_duckdb_statement(spark, root, duck, name, sql):
     df = getattr(sales, name)(spark, root)
     assert_same_rows(df, duck.execute(sql).fetchall())
 

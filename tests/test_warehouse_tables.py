@@ -24,7 +24,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[n for n, _ in CASES])
-def test_table_matches_reference_sql(spark, root, duck, name, sql):
+def test_table_matches_duckdb_statement(spark, root, duck, name, sql):
     df = getattr(retail, name)(spark, root)
     assert_same_rows(df, duck.execute(sql).fetchall())
 
