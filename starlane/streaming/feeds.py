@@ -70,7 +70,9 @@ def first_arrivals(batch: DataFrame) -> DataFrame:
     return latest_one_per_key(batch, list(LINE_KEY), order)
 
 
-def dedup_order_lines(spark: SparkSession, landing: str, store: TableStore, checkpoint: str) -> DataFrame:
+def dedup_order_lines(
+    spark: SparkSession, landing: str, store: TableStore, checkpoint: str, max_files_per_trigger: int = 32
+) -> DataFrame:
     """Stream order lines into bronze keeping only the first arrival of each line key.
 
     A streaming aggregation keeps, per line key (NULL parts grouping
@@ -80,7 +82,7 @@ def dedup_order_lines(spark: SparkSession, landing: str, store: TableStore, chec
     size of the table. Each batch appends the keys first seen in it. Lines
     arrive in landing order, so a key's first batch holds its earliest line.
     """
-    lines = read_feed_stream(spark, landing, "order_items")
+    lines = read_feed_stream(spark, landing, "order_items", max_files_per_trigger)
     row = F.struct(*[F.col(c) for c in lines.columns])
     # In a streaming query the current timestamp is the micro-batch's own time.
     seen = lines.select(*LINE_KEY, row.alias("row"), _arrival_order().alias("_order"),
@@ -115,7 +117,9 @@ def _latest_counts(df: DataFrame) -> DataFrame:
     return best.unionByName(df.where(F.col("store_id").isNull() | F.col("product_id").isNull()))
 
 
-def upsert_stock_levels(spark: SparkSession, landing: str, store: TableStore, checkpoint: str) -> DataFrame:
+def upsert_stock_levels(
+    spark: SparkSession, landing: str, store: TableStore, checkpoint: str, max_files_per_trigger: int = 32
+) -> DataFrame:
     """Stream stock counts into a current-stock table, later counts replacing earlier ones.
 
     Every micro-batch appends its latest count per key as a load; the current
@@ -126,7 +130,7 @@ def upsert_stock_levels(spark: SparkSession, landing: str, store: TableStore, ch
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.write_load("bronze", "stock_counts", _latest_counts(batch), batch_id)
 
-    _run(read_feed_stream(spark, landing, "stocks"), handle, checkpoint)
+    _run(read_feed_stream(spark, landing, "stocks", max_files_per_trigger), handle, checkpoint)
     return current_stock_levels(store)
 
 
@@ -137,7 +141,9 @@ def current_stock_levels(store: TableStore) -> DataFrame:
 
 # --------------------------------------------------- landed lines per day
 
-def landed_lines_by_day(spark: SparkSession, landing: str, store: TableStore, checkpoint: str) -> DataFrame:
+def landed_lines_by_day(
+    spark: SparkSession, landing: str, store: TableStore, checkpoint: str, max_files_per_trigger: int = 32
+) -> DataFrame:
     """Stream per-UTC-day line counts, units and amount, updated as lines land.
 
     A stateful aggregation over one-day tumbling event-time windows; no
@@ -145,7 +151,7 @@ def landed_lines_by_day(spark: SparkSession, landing: str, store: TableStore, ch
     landing day. Each batch writes the days it updated; the table keeps the
     last value written per day.
     """
-    lines = read_feed_stream(spark, landing, "order_items")
+    lines = read_feed_stream(spark, landing, "order_items", max_files_per_trigger)
     per_day = lines.groupBy(F.window("landed_at", "1 day").alias("w")).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"), F.sum(net_amount()).alias("amount")
     )
@@ -166,16 +172,30 @@ def landed_lines_by_day(spark: SparkSession, landing: str, store: TableStore, ch
 
 # ------------------------------------------- high-water-mark order headers
 
-def append_new_order_headers(spark: SparkSession, landing: str, store: TableStore, checkpoint: str) -> DataFrame:
-    """Stream order headers, appending those dated after the latest order date already appended."""
+def append_new_order_headers(
+    spark: SparkSession, landing: str, store: TableStore, checkpoint: str, max_files_per_trigger: int = 32
+) -> DataFrame:
+    """Stream order headers, appending those dated after the latest order date already appended.
+
+    The running mark lives in a side table with one row per micro-batch, so
+    a batch reads a few rows instead of the headers it has stored.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stored = _earlier(store, "bronze", "store_orders", batch_id)
-        mark = stored.agg(F.max("order_date")).first()[0] if stored is not None else None
+        marks = _earlier(store, "bronze", "store_orders_marks", batch_id)
+        mark = marks.agg(F.max("mark")).first()[0] if marks is not None else None
         rows = batch.where(F.col("order_date").isNotNull())
         if mark is not None:
             rows = rows.where(F.col("order_date") > F.lit(mark))
-        store.write_load("bronze", "store_orders", rows, batch_id)
-
-    _run(read_feed_stream(spark, landing, "store_orders"), handle, checkpoint)
+        rows = rows.persist()
+        try:
+            store.write_load("bronze", "store_orders", rows, batch_id)
+            new_mark = rows.agg(F.max("order_date").alias("mark"))
+            if mark is not None:
+                new_mark = new_mark.select(F.greatest("mark", F.lit(mark)).alias("mark"))
+            store.write_load("bronze", "store_orders_marks", new_mark, batch_id)
+        finally:
+            rows.unpersist()
+
+    _run(read_feed_stream(spark, landing, "store_orders", max_files_per_trigger), handle, checkpoint)
     return store.read("bronze", "store_orders")

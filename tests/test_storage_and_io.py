@@ -158,9 +158,29 @@ def test_stream_dedup_restart_neither_loses_nor_repeats(spark):
     landing, ckpt = os.path.join(scratch(), "landing"), os.path.join(scratch(), "ckpt")
     store = TableStore(spark, scratch())
     _write_batches(spark, landing, [b1, b2])
-    streams.dedup_order_lines(spark, landing, store, ckpt)
+    streams.dedup_order_lines(spark, landing, store, ckpt, max_files_per_trigger=1)
     _write_batches(spark, os.path.join(landing, "later"), [b3])
-    streams.dedup_order_lines(spark, landing, store, ckpt)
+    streams.dedup_order_lines(spark, landing, store, ckpt, max_files_per_trigger=1)
     got = sorted(tuple(r)[:6] for r in store.read("bronze", "order_items").collect())
     assert got == [(1, 1, 5, 1, 1.0, None), (1, 2, None, 1, 2.0, 0.1), (2, 1, 6, 1, 3.0, None),
                    (3, 1, 6, 1, 3.0, None)]
+
+
+def test_stream_high_water_mark_append_skips_late_headers(spark):
+    t = [dt.datetime(2024, 1, d, tzinfo=UTC) for d in (1, 2, 3)]
+    d = [dt.date(2024, 1, x) for x in range(1, 6)]
+    schema = FEED_SCHEMAS["store_orders"]
+    landing, ckpt = os.path.join(scratch(), "landing"), os.path.join(scratch(), "ckpt")
+    batches = [
+        [(1, 5, 1, d[1], None, 1, 1, t[0]), (2, 5, 1, d[0], None, 1, 1, t[0])],
+        [(3, 5, 1, d[1], None, 1, 1, t[1]), (4, 5, 1, d[2], None, 1, 1, t[1]), (5, 5, 1, None, None, 1, 1, t[1])],
+        [(6, 5, 1, d[4], None, 1, 1, t[2]), (7, 5, 1, d[3], None, 1, 1, t[2])],
+    ]
+    for i, b in enumerate(batches):
+        spark.createDataFrame(b, schema).coalesce(1).write.parquet(os.path.join(landing, f"{i:03d}"))
+        os.utime(os.path.join(landing, f"{i:03d}"), (1_600_000_000 + i * 60, 1_600_000_000 + i * 60))
+        for f in os.listdir(os.path.join(landing, f"{i:03d}")):
+            os.utime(os.path.join(landing, f"{i:03d}", f), (1_600_000_000 + i * 60, 1_600_000_000 + i * 60))
+    store = TableStore(spark, scratch())
+    got = streams.append_new_order_headers(spark, landing, store, ckpt, max_files_per_trigger=1)
+    assert sorted(r.order_id for r in got.collect()) == [1, 2, 4, 6, 7]
