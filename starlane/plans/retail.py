@@ -97,7 +97,7 @@ LEFT JOIN dim_date cal ON cal.date_id = CAST(strftime(s.order_date, '%Y%m%d') AS
 
 STAR_REVENUE_BY_BRAND_YEAR_SQL = GOLD_CTES_SQL + """,
 fact AS (""" + FACT_SALES_SQL.replace(GOLD_CTES_SQL, "") + """)
-SELECT dp.brand_name, cal.year, count(*) AS fact_rows, sum(f.quantity) AS units,
+SELECT dp.brand_name, cal.year, count(*) AS fact_rows, CAST(sum(f.quantity) AS BIGINT) AS units,
        sum(f.quantity * f.list_price * (1 - coalesce(f.discount, 0))) AS amount
 FROM fact f
 LEFT JOIN dim_products dp ON f.product_sk = dp.product_sk

@@ -86,7 +86,7 @@ def read_sales_lines(spark: SparkSession, root: str) -> DataFrame:
 SALES_BY_STORE_MONTH_SQL = SALES_LINES_SQL + """
 SELECT store_id, CAST(date_trunc('month', order_date) AS DATE) AS month,
        count(DISTINCT order_id) AS orders, count(*) AS lines,
-       sum(quantity) AS units, sum(amount) AS amount
+       CAST(sum(quantity) AS BIGINT) AS units, sum(amount) AS amount
 FROM lines GROUP BY 1, 2
 """
 
@@ -117,7 +117,7 @@ SALES_BY_BRAND_CATEGORY_YEAR_SQL = SALES_LINES_SQL + """
 )
 SELECT c.brand_id, c.category_id, b.brand_name, k.category_name,
        CAST(year(l.order_date) AS INTEGER) AS year,
-       count(*) AS lines, sum(l.quantity) AS units, sum(l.amount) AS amount
+       count(*) AS lines, CAST(sum(l.quantity) AS BIGINT) AS units, sum(l.amount) AS amount
 FROM lines l
 LEFT JOIN cur c ON l.product_id = c.product_id
 LEFT JOIN brands b ON c.brand_id = b.brand_id
@@ -175,7 +175,7 @@ def sales_by_brand_category_year(spark: SparkSession, root: str) -> DataFrame:
 
 TOP_PRODUCTS_BY_STORE_SQL = SALES_LINES_SQL + """
 , per AS (
-  SELECT store_id, product_id, sum(amount) AS amount, sum(quantity) AS units
+  SELECT store_id, product_id, sum(amount) AS amount, CAST(sum(quantity) AS BIGINT) AS units
   FROM lines WHERE product_id IS NOT NULL GROUP BY 1, 2
 )
 SELECT store_id, rank, product_id, amount, units FROM (
@@ -450,7 +450,7 @@ PRODUCT_STOCK_COVER_SQL = _stock_sql(DEFAULT_STOCK_DATE).rstrip() + "," + SALES_
     "WITH items AS", "items AS", 1
 ) + """
 , u AS (
-  SELECT store_id, product_id, sum(quantity) AS units FROM lines
+  SELECT store_id, product_id, CAST(sum(quantity) AS BIGINT) AS units FROM lines
   WHERE order_date > DATE '2023-10-02' AND order_date <= DATE '2023-12-31' GROUP BY 1, 2
 )
 SELECT s.store_id, s.product_id, s.quantity, coalesce(u.units, 0) AS units_90d,
@@ -483,7 +483,7 @@ STOCKOUTS_OF_SELLING_PRODUCTS_SQL = _stock_sql(DEFAULT_STOCK_DATE).rstrip() + ",
     "WITH items AS", "items AS", 1
 ) + """
 , u AS (
-  SELECT store_id, product_id, sum(quantity) AS units FROM lines
+  SELECT store_id, product_id, CAST(sum(quantity) AS BIGINT) AS units FROM lines
   WHERE order_date > DATE '2023-12-01' AND order_date <= DATE '2023-12-31' GROUP BY 1, 2
 ),
 k AS (
@@ -553,8 +553,8 @@ price AS (
   ) WHERE rn = 1
 )
 SELECT s.store_id,
-       sum(CASE WHEN s.quantity > 0 THEN s.quantity END) AS units,
-       sum(CASE WHEN s.quantity > 0 AND p.price IS NOT NULL THEN s.quantity END) AS priced_units,
+       CAST(sum(CASE WHEN s.quantity > 0 THEN s.quantity END) AS BIGINT) AS units,
+       CAST(sum(CASE WHEN s.quantity > 0 AND p.price IS NOT NULL THEN s.quantity END) AS BIGINT) AS priced_units,
        sum(CASE WHEN s.quantity > 0 AND p.price IS NOT NULL THEN s.quantity * p.price END) AS value,
        count(CASE WHEN s.quantity > 0 AND p.price IS NULL THEN 1 END) AS unpriced_rows
 FROM stock s LEFT JOIN price p ON s.product_id = p.product_id
