@@ -28,7 +28,6 @@ def shared_root(spark: SparkSession) -> str:
         if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; jobs that store tables need a shared folder")
         root = tempfile.mkdtemp(prefix="starlane-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not jdir.isDefined():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
