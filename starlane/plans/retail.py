@@ -204,16 +204,23 @@ def dim_stores(spark: SparkSession, root: str) -> DataFrame:
     return _dimension_job(spark, root, W.DIM_STORES)
 
 
+def gold_dimensions(spark: SparkSession, root: str, purpose: str) -> tuple[TableStore, dict[str, DataFrame]]:
+    """Store silver sales, the four member dimensions and the calendar; return the stored tables."""
+    store = new_store(spark, purpose)
+    sales = load_silver_sales(spark, root, store)
+    tables = load_dimensions(spark, store, sales)
+    tables["orders_sales"] = sales
+    return store, tables
+
+
 def gold_sales(spark: SparkSession, root: str) -> tuple[TableStore, dict[str, DataFrame]]:
     """Store silver sales, dimensions, calendar and the sales fact; return the stored tables."""
-    store = new_store(spark, "fact-sales")
-    sales = load_silver_sales(spark, root, store)
-    dims = load_dimensions(spark, store, sales)
-    fact = W.fact_sales(sales, dims["dim_products"], dims["dim_customers"], dims["dim_staffs"],
-                        dims["dim_stores"], dims["dim_date"])
+    store, t = gold_dimensions(spark, root, "fact-sales")
+    fact = W.fact_sales(t["orders_sales"], t["dim_products"], t["dim_customers"], t["dim_staffs"],
+                        t["dim_stores"], t["dim_date"])
     store.write_first("gold", "fact_sales", fact)
-    dims["fact_sales"] = store.read("gold", "fact_sales")
-    return store, dims
+    t["fact_sales"] = store.read("gold", "fact_sales")
+    return store, t
 
 
 def fact_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -311,7 +318,7 @@ def stocks_snapshot_month_ends(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_stocks(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_STOCK_DATE) -> DataFrame:
     """Gold stock fact for the snapshot of ``as_of``, keyed on the stored dimensions."""
-    store, t = gold_sales(spark, root)
+    store, t = gold_dimensions(spark, root, "fact-stocks")
     append_snapshot(store, read_table(spark, root, "stocks"), as_of)
     fact = W.fact_stocks(store.read("silver", "stocks_snapshot"), t["dim_products"], t["dim_stores"], t["dim_date"])
     store.write_first("gold", "fact_stocks", fact)
@@ -322,7 +329,7 @@ def fact_stocks_incremental(
     spark: SparkSession, root: str, as_of1: dt.date = dt.date(2023, 6, 30), as_of2: dt.date = dt.date(2023, 12, 31)
 ) -> DataFrame:
     """Rows a second snapshot run appends to the stock fact (only dates after the fact's latest)."""
-    store, t = gold_sales(spark, root)
+    store, t = gold_dimensions(spark, root, "fact-stocks-increment")
     stocks = read_table(spark, root, "stocks")
     append_snapshot(store, stocks, as_of1)
     first = W.fact_stocks(store.read("silver", "stocks_snapshot"), t["dim_products"], t["dim_stores"], t["dim_date"])
