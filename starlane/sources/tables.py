@@ -16,7 +16,8 @@ Layout of a table ``<root>/<layer>/<name>``::
 
 This is not a transactional table format: it assumes one writer per table.
 Appends are checked against the stored schema; ``schema_mode='merge'`` widens
-the table with new nullable columns and ``'overwrite'`` replaces it.
+the table with new nullable columns (and leaves a ``_widened`` marker so
+readers merge file schemas) and ``'overwrite'`` replaces it.
 """
 
 from __future__ import annotations
