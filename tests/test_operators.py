@@ -183,3 +183,27 @@ def test_utc_instant_is_an_exact_instant(spark):
     got = spark.range(1).select(utc_instant("2023-01-01").alias("t")).first().t
     assert got.replace(tzinfo=None) == dt.datetime(2023, 1, 1) or got.astimezone(UTC) == dt.datetime(2023, 1, 1, tzinfo=UTC)
     assert spark.range(1).select(F.unix_seconds(utc_instant("2023-01-01"))).first()[0] == 1672531200
+
+
+def test_business_date_follows_the_zone_rules_of_the_day(spark):
+    # Sao Paulo kept daylight saving (UTC-2) in January 2019 and standard time (UTC-3) in June.
+    df = spark.createDataFrame(
+        [(dt.datetime(2019, 1, 15, 2, 30, tzinfo=UTC),), (dt.datetime(2019, 6, 15, 2, 30, tzinfo=UTC),)],
+        "landed_at timestamp",
+    )
+    assert [r[0] for r in df.select(business_date("landed_at")).collect()] == ["20190115", "20190614"]
+
+
+def test_expire_versions_guard_and_dry_run_split_the_history(spark):
+    from starlane.operators.history import expire_versions
+
+    rows = [(1, "a", ts(1)), (1, "b", ts(2)), (1, "c", ts(20)), (2, "x", ts(1)), (None, "n", ts(1)), (None, "m", ts(2))]
+    df = spark.createDataFrame(rows, "customer_id long, v string, landed_at timestamp")
+    now = dt.datetime(2024, 1, 25, tzinfo=UTC)
+    with pytest.raises(ValueError):
+        expire_versions(df, ["customer_id"], now, 24)
+    kept = expire_versions(df, ["customer_id"], now, 24 * 10)
+    gone = expire_versions(df, ["customer_id"], now, 24 * 10, dry_run=True)
+    assert sorted(r.v for r in gone.collect()) == ["a"]
+    assert sorted(r.v for r in kept.collect()) == ["b", "c", "m", "n", "x"]
+    assert len(expire_versions(df, ["customer_id"], now, 24, guard=False).collect()) == 4
