@@ -184,3 +184,11 @@ def test_stream_high_water_mark_append_skips_late_headers(spark):
     store = TableStore(spark, scratch())
     got = streams.append_new_order_headers(spark, landing, store, ckpt, max_files_per_trigger=1)
     assert sorted(r.order_id for r in got.collect()) == [1, 2, 4, 6, 7]
+
+
+def test_overwrite_schema_mode_replaces_the_table(spark):
+    store = TableStore(spark, scratch())
+    store.write_first("bronze", "t", spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string"))
+    batch = spark.createDataFrame([(3, "c", "online")], "id long, v string, channel string")
+    assert store.append("bronze", "t", batch, schema_mode="overwrite")
+    assert [tuple(r) for r in store.read("bronze", "t").collect()] == [(3, "c", "online")]
