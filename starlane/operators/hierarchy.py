@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlane.session import shared_root
+from starlane.session import reliable_checkpoint, shared_root
 
 
 def resolve_chains(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
@@ -33,7 +33,8 @@ def resolve_chains(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
         F.when(F.col("_id").isNull(), F.lit(0)).otherwise(F.lit(1)).cast("long").alias("dist"),
         F.when(F.col("_id").isNull(), F.col("id")).alias("top"),
         F.when(F.col("_id").isNull(), F.lit(0)).cast("long").alias("depth"),
-    ).checkpoint(eager=True)
+    )
+    state = reliable_checkpoint(state)
     while True:
         open_rows = state.where(F.col("top").isNull() & (F.col("dist") <= n_nodes))
         if open_rows.limit(1).count() == 0:
@@ -51,7 +52,8 @@ def resolve_chains(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
             F.when(unresolved & ~inherit, F.col("dist") + F.col("_ndist")).otherwise(F.col("dist")).alias("dist"),
             F.when(inherit, F.col("_ntop")).otherwise(F.col("top")).alias("top"),
             F.when(inherit, F.col("dist") + F.col("_ndepth")).otherwise(F.col("depth")).alias("depth"),
-        ).checkpoint(eager=True)
+        )
+        state = reliable_checkpoint(state)
     return state.select(
         F.col("id").alias(id_col),
         F.col("top").alias("top_id"),

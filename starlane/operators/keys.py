@@ -14,7 +14,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starlane.session import shared_root
+from starlane.session import reliable_checkpoint
 
 from starlane.operators.layout import range_bucket
 
@@ -39,8 +39,7 @@ def dense_keys(
     col = F.col(order_col)
     # Members are read several times below (count, cut points, numbering);
     # a reliable checkpoint keeps the upstream plan from running again.
-    shared_root(members.sparkSession)
-    members = members.checkpoint(eager=True)
+    members = reliable_checkpoint(members)
     total = members.where(col.isNotNull()).count()
     ranges = max(1, math.ceil(total / rows_per_range))
     if ranges == 1:

@@ -36,3 +36,18 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the shared root for one run of a job."""
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def reliable_checkpoint(df):
+    """Cut ``df``'s lineage with a reliable checkpoint in the shared folder.
+
+    The frame is persisted while the checkpoint is written: a checkpoint job
+    runs after the action that triggers it and would otherwise compute the
+    frame a second time.
+    """
+    shared_root(df.sparkSession)
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
