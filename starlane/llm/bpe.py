@@ -48,6 +48,7 @@ class PrefixCounter(dict):
         self._rank = {(vocab[a], vocab[b]): r for r, (a, b) in enumerate(merges)}
         self._built = {vocab[a + b]: (vocab[a], vocab[b], r) for r, (a, b) in enumerate(merges)}
         self._fits: dict[tuple[int, int], bool] = {}
+        self._edges: dict[tuple[int, int], list[tuple[int, int]]] = {}
         single = set(self._shown) | {c + end for c in self._shown}
         usable = {t: i for t, i in vocab.items() if t in single or (i in self._built and self._reached(i))}
         self._tokens = ahocorasick.Automaton()
@@ -56,21 +57,24 @@ class PrefixCounter(dict):
         self._tokens.make_automaton()
         self._pieces_seen: dict[str, list[int]] = {}
 
-    def _edge(self, token: int, side: int, until: int = _NEVER) -> list[tuple[int, int]]:
+    def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """Tokens that stand at one side of ``token`` while it is built, with the merge that ends each."""
-        out = [(token, until)]
-        while token in self._built:
-            until = self._built[token][2]
-            token = self._built[token][side]
-            out.append((token, until))
-        return out
+        found = self._edges.get((token, side))
+        if found is None:
+            found = [(token, _NEVER)]
+            if token in self._built:
+                inner = self._edge(self._built[token][side], side)
+                found += [(inner[0][0], self._built[token][2]), *inner[1:]]
+            self._edges[token, side] = found
+        return found
 
     def _crossed(self, left: int, right: int, until: int = _NEVER) -> bool:
         """Whether a merge across the border comes before rank ``until`` and those that build the two."""
-        for x, x_end in self._edge(left, 1, until):
-            for y, y_end in self._edge(right, 0, until):
-                rank = self._rank.get((x, y), _NEVER)
-                if rank < x_end and (rank < y_end or rank == y_end < until):
+        ranks = self._rank
+        for x, x_end in self._edge(left, 1):
+            for y, y_end in self._edge(right, 0):
+                rank = ranks.get((x, y))
+                if rank is not None and rank < x_end and rank <= y_end and rank < until:
                     return True
         return False
 
@@ -148,6 +152,8 @@ class PrefixCounter(dict):
         return sum(self._word(p)[-1] for p in self._pieces.findall(text))
 
     def __missing__(self, run: str) -> bytes:
+        if run.isascii() and run.isalpha():     # most words: one piece, as it is
+            return self._keep(run, self._word(run.lower()))
         counts, total, at = [], 0, 0
         if not run[0].isspace() or run[0] in "\x1c\x1d\x1e\x1f":
             for m in [*self._special.finditer(run), None]:
@@ -162,6 +168,9 @@ class PrefixCounter(dict):
                     at = m.end()
         else:
             counts = [0] * len(run)
+        return self._keep(run, counts)
+
+    def _keep(self, run: str, counts: list[int]) -> bytes:
         found = bytes([(after - before) & 255 for before, after in zip([0, *counts], counts)])
         if len(run) <= _LONGEST_WORD:
             if len(self) >= _MOST_WORDS:
