@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcast, null-safe anti joins, SQL NOT IN."""
+"""Join helpers: null-safe anti joins, SQL NOT IN."""
 
 from __future__ import annotations
 
@@ -6,75 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from starlane.session import BROADCAST_BYTE_LIMIT, BROADCAST_ROW_LIMIT
-
-
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; reads at most limit + 1 rows."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def _size_probe(df: DataFrame, max_rows: int, tag: int) -> DataFrame:
-    text = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-    fixed = len(df.columns) - len(text)
-    width = F.lit(8 * fixed)
-    for c in text:
-        width = width + F.coalesce(F.octet_length(F.col(c)), F.lit(0))
-    return df.limit(max_rows + 1).agg(
-        F.lit(tag).alias("_tag"),
-        F.count(F.lit(1)).alias("_rows"),
-        F.coalesce(F.sum(width), F.lit(0)).cast("long").alias("_bytes"),
-    )
-
-
-def measured_sizes(dfs: list[DataFrame], max_rows: int) -> list[tuple[int, int]]:
-    """Rows and approximate bytes of at most ``max_rows + 1`` rows of each frame, in one job.
-
-    Bytes count 8 per fixed-width value plus the UTF-8 length of every text
-    value, so wide names are paid for as they are.
-    """
-    probes = [_size_probe(df, max_rows, i) for i, df in enumerate(dfs)]
-    union = probes[0]
-    for p in probes[1:]:
-        union = union.unionByName(p)
-    got = {r["_tag"]: (int(r["_rows"]), int(r["_bytes"])) for r in union.collect()}
-    return [got[i] for i in range(len(dfs))]
-
-
-def measured_size(df: DataFrame, max_rows: int) -> tuple[int, int]:
-    """Rows and approximate bytes of at most ``max_rows + 1`` rows of ``df``."""
-    return measured_sizes([df], max_rows)[0]
-
-
-def bounded_broadcasts(
-    dfs: list[DataFrame], max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT
-) -> list[DataFrame]:
-    """:func:`bounded_broadcast` for several frames, measured together in one job."""
-    sizes = measured_sizes(dfs, max_rows)
-    return [F.broadcast(df) if r <= max_rows and b <= max_bytes else df for df, (r, b) in zip(dfs, sizes)]
-
-
-def bounded_broadcast(
-    df: DataFrame,
-    max_rows: int = BROADCAST_ROW_LIMIT,
-    max_bytes: int = BROADCAST_BYTE_LIMIT,
-    base: DataFrame | None = None,
-) -> DataFrame:
-    """Mark ``df`` for broadcast only when its rows and bytes are proven below the limits.
-
-    The check reads at most ``max_rows + 1`` rows. When ``df`` is derived
-    through joins, pass the scan it grows from as ``base``: a base already
-    over the row limit rules the broadcast out without running the joins.
-    Larger inputs are returned unmarked and joined by shuffling both sides,
-    where adaptive execution may still switch to a broadcast from the sizes
-    it measures at run time.
-    """
-    if base is not None and not row_count_at_most(base, max_rows):
-        return df
-    rows, size = measured_size(df, max_rows)
-    return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df
 
 
 def null_safe_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]):

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlane.functions.columns import utc_date
-from starlane.operators.joins import bounded_broadcast
 
 
 def duplicate_counts(name: str, df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -79,10 +78,7 @@ def quarantine_reason(order_items: DataFrame, store_orders: DataFrame, products:
     Checks in order: null_product, unknown_product, unknown_order,
     zero_quantity. Negative quantities are returns and pass.
     """
-    known_products = bounded_broadcast(
-        products.select(F.col("product_id").alias("_kp")).where(F.col("_kp").isNotNull()).dropDuplicates(),
-        base=products,
-    )
+    known_products = products.select(F.col("product_id").alias("_kp")).where(F.col("_kp").isNotNull()).dropDuplicates()
     known_orders = store_orders.select(F.col("order_id").alias("_ko")).where(F.col("_ko").isNotNull()).dropDuplicates()
     x = order_items.join(known_products, order_items["product_id"] == known_products["_kp"], "left")
     x = x.join(known_orders, x["order_id"] == known_orders["_ko"], "left")

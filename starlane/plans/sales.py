@@ -26,7 +26,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starlane.functions.columns import month_start, net_amount, utc_instant
-from starlane.operators.joins import bounded_broadcasts
 from starlane.operators.latest import latest_one_per_key, latest_per_key
 from starlane.sources.feeds import read_table
 
@@ -152,9 +151,7 @@ def brand_category_year_sales(
     grouped = joined.groupBy("brand_id", "category_id", "year").agg(
         F.sum("lines").alias("lines"), F.sum("units").alias("units"), F.sum("amount").alias("amount")
     )
-    b, c = bounded_broadcasts([
-        brands.select("brand_id", "brand_name"), categories.select("category_id", "category_name")
-    ])
+    b, c = brands.select("brand_id", "brand_name"), categories.select("category_id", "category_name")
     out = grouped.join(b, "brand_id", "left").join(c, "category_id", "left")
     return out.select(
         "brand_id", "category_id", "brand_name", "category_name", "year",

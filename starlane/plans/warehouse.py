@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlane.functions.columns import date_key, date_parts, full_name
-from starlane.operators.joins import anti_join_null_safe, bounded_broadcasts
+from starlane.operators.joins import anti_join_null_safe
 from starlane.operators.keys import dense_keys
 from starlane.operators.latest import smallest_tuple_per_key
 
@@ -59,22 +59,21 @@ def orders_sales(
     lines, and a left join through the header gives the same rows as one
     after it. Products are denormalised with brands and categories likewise.
     The lines then take two joins, on ``order_id`` and ``product_id``.
-    Lookup scans are broadcast only when a row and byte probe proves them
-    small; the two line joins are sized by Spark itself, and adaptive
-    execution splits a hot product or order.
+    Spark broadcasts the sides that its statistics show to be small, and
+    adaptive execution splits a hot product or order.
     """
     lines = order_items.select(
         "order_id", "item_id", F.col("product_id").alias("_line_product_id"),
         "quantity", "list_price", "discount",
     )
     headers = store_orders.select("order_id", "customer_id", "staff_id", "store_id", "order_date")
-    cust, staff, store, b, c = bounded_broadcasts([
+    cust, staff, store, b, c = (
         customers.select(F.col("customer_id").alias("_c_id"), "customer_id", full_name().alias("customer_name")),
         staffs.select(F.col("staff_id").alias("_s_id"), "staff_id", full_name().alias("staff_name")),
         stores.select(F.col("store_id").alias("_st_id"), "store_id", "store_name"),
         brands.select(F.col("brand_id").alias("_b_id"), "brand_name"),
         categories.select(F.col("category_id").alias("_k_id"), "category_name"),
-    ])
+    )
     h = headers.select(
         F.col("order_id").alias("_h_order_id"), F.col("customer_id").alias("_h_customer_id"),
         F.col("staff_id").alias("_h_staff_id"), F.col("store_id").alias("_h_store_id"), "order_date",
@@ -177,10 +176,9 @@ def _lookup(rows: DataFrame, key: DataFrame, id_col: str, sk_col: str) -> DataFr
 
 
 def _lookups(rows: DataFrame, dims: list[tuple[DataFrame, str, str]]) -> DataFrame:
-    """Several key lookups; the (id, sk) tables are size-probed together in one job."""
-    keys = bounded_broadcasts([_key_table(d, i, k) for d, i, k in dims])
-    for key, (_, id_col, sk_col) in zip(keys, dims):
-        rows = _lookup(rows, key, id_col, sk_col)
+    """Several key lookups, each against the dimension's (id, sk) columns."""
+    for dim, id_col, sk_col in dims:
+        rows = _lookup(rows, _key_table(dim, id_col, sk_col), id_col, sk_col)
     return rows
 
 

@@ -13,11 +13,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Broadcast sides must stay below this many rows and bytes; larger sides are
-# joined by shuffling both inputs on the key.
-BROADCAST_ROW_LIMIT = 1_000_000
-BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
-
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; also the RDD checkpoint folder."""

@@ -21,7 +21,8 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "NULL",
-    "multiLine": "true",
+    # The names in every file must be those expected, in the same order.
+    "enforceSchema": "false",
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -36,7 +37,9 @@ def landing_inventory(spark: SparkSession, folder: str) -> DataFrame:
     Lists through Spark's binary-file source restricted to path and length,
     so file contents are never read. Subfolders are not searched.
     """
-    files = spark.read.format("binaryFile").load(f"{folder.rstrip('/')}/*.csv").select("path", "length")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder).select("path", "length")
+    inside = folder.split("://", 1)[-1].rstrip("/")
+    files = files.where(F.regexp_replace("path", r"/[^/]+$", "").endswith(inside))
     name = F.regexp_extract("path", r"([^/]+)$", 1)
     return files.select(
         name.alias("file_name"),
@@ -64,13 +67,16 @@ def read_feed_csv(
     """Read a CSV feed with its declared schema, matching columns by header name.
 
     Declared columns come first in declared order; extra columns follow as
-    text. Declared columns missing from the file read as NULL.
+    text. Declared columns missing from the file read as NULL. The files of a
+    folder must share one header; reading fails if one differs.
     """
     declared = schema or FEED_SCHEMAS[table]
     types = {f.name: f.dataType for f in declared.fields}
     header = csv_header(spark, path)
     file_schema = T.StructType([T.StructField(h, types.get(h, T.StringType()), True) for h in header])
-    df = spark.read.options(**CSV_OPTIONS).schema(file_schema).csv(path)
+    # Only text can hold line breaks; a file without text columns is read in splits.
+    text = any(isinstance(f.dataType, T.StringType) for f in file_schema.fields)
+    df = spark.read.options(**CSV_OPTIONS, multiLine=text).schema(file_schema).csv(path)
     cols = [
         (F.col(f.name) if f.name in header else F.lit(None).cast(f.dataType)).alias(f.name)
         for f in declared.fields
@@ -82,7 +88,7 @@ def read_feed_csv(
 def write_feed_csv(df: DataFrame, folder: str) -> None:
     """Write ``df`` as CSV feed files into ``folder`` in the feed format (CRLF line ends)."""
     (
-        df.write.options(**{k: v for k, v in CSV_OPTIONS.items() if k not in ("multiLine", "mode")})
+        df.write.options(**{k: v for k, v in CSV_OPTIONS.items() if k not in ("enforceSchema", "mode")})
         .option("lineSep", "\r\n")
         .option("quoteAll", "false")
         .mode("errorifexists")

@@ -2,12 +2,11 @@
 
 Layout of a table ``<root>/<layer>/<name>``::
 
-    gen=<g>/_load_id=<n>/run=<token>/part-*.parquet   (+ _SUCCESS)
+    gen=<g>/_load_id=<n>/run=<number>-<token>/part-*.parquet   (+ _committed)
 
 * Every load writes a fresh ``run=`` folder and never overwrites or deletes
   anything, so a retried or restarted job cannot damage stored rows.
-* A load counts once Spark's output committer has written ``_SUCCESS`` in its
-  folder. Readers ignore folders without it, so a write that stopped half-way
+* A load counts once the marker ``_committed`` follows its files in its folder. Readers ignore folders without it, so a write that stopped half-way
   is invisible: it neither shows rows nor moves a high-water mark or key.
   When one load id has several committed runs (a load repeated after a stop
   between its commit and the next step), the first committed run wins.
@@ -97,7 +96,7 @@ class TableStore:
     def _committed_runs(self, gen_dir: str, load_id: int) -> list[str]:
         load_dir = f"{gen_dir}/_load_id={load_id}"
         runs = [d for d in self._fs.list_dirs(load_dir) if d.startswith("run=")]
-        return [f"{load_dir}/{r}" for r in runs if self._fs.exists(f"{load_dir}/{r}/_SUCCESS")]
+        return [f"{load_dir}/{r}" for r in runs if self._fs.exists(f"{load_dir}/{r}/_committed")]
 
     def _current_generation(self, layer: str, name: str) -> int | None:
         for g in reversed(self._generations(layer, name)):
@@ -160,8 +159,11 @@ class TableStore:
 
     # ------------------------------------------------------------- write
     def _write(self, df: DataFrame, gen_dir: str, load_id: int) -> str:
-        target = f"{gen_dir}/_load_id={load_id}/run=r{uuid.uuid4().hex[:12]}"
+        load_dir = f"{gen_dir}/_load_id={load_id}"
+        number = len(self._fs.list_dirs(load_dir))      # runs sort in the order in which they began
+        target = f"{load_dir}/run={number:06d}-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(target)
+        self._fs.touch(f"{target}/_committed")
         return target
 
     def write_load(self, layer: str, name: str, df: DataFrame, load_id: int) -> None:

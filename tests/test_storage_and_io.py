@@ -9,8 +9,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from starlane.operators.history import loads_by_landing_date, read_as_of, rollback_rows
+from starlane.functions.columns import utc_instant
+from starlane.operators.history import loads_by_landing_date, read_as_of
 from starlane.operators.layout import cluster, compact, file_stats
+from starlane.plans.history_jobs import roll_back_customers
+from starlane.plans.retail import bronze_stocks_upsert
 from starlane.sources.csv_feeds import landing_inventory, read_feed_csv, write_feed_csv
 from starlane.sources.feeds import FEED_SCHEMAS
 from starlane.sources.tables import SchemaMismatchError, TableStore
@@ -127,20 +130,59 @@ def test_compact_and_cluster_keep_every_row(spark):
     assert mean < 1.2, mean
 
 
-def test_rollback_rows_restore_the_old_state(spark):
+def test_rollback_restores_the_state_at_noon(spark):
+    noon = dt.datetime(2024, 1, 2, 12, tzinfo=UTC)
     rows = [
         (1, "a", dt.datetime(2024, 1, 1, 5, tzinfo=UTC)),
         (2, "b", dt.datetime(2024, 1, 1, 6, tzinfo=UTC)),
-        (1, "a2", dt.datetime(2024, 1, 2, 5, tzinfo=UTC)),
-        (3, "c", dt.datetime(2024, 1, 3, 5, tzinfo=UTC)),
+        (1, "morning", dt.datetime(2024, 1, 2, 5, tzinfo=UTC)),
+        (1, "afternoon", dt.datetime(2024, 1, 2, 15, tzinfo=UTC)),
+        (3, "c", dt.datetime(2024, 1, 2, 16, tzinfo=UTC)),
     ]
-    feed = spark.createDataFrame(rows, "customer_id long, name string, landed_at timestamp")
-    history = loads_by_landing_date(feed)
-    fixes = rollback_rows(history, ["customer_id"], 0)
-    got = sorted((r.op, r.customer_id, r.name) for r in fixes.collect())
-    assert got == [("delete", 3, "c"), ("update", 1, "a")]
-    old = read_as_of(history, ["customer_id"], 0)
-    assert sorted(r.customer_id for r in old.collect()) == [1, 2]
+    columns = [f.name for f in FEED_SCHEMAS["customers"].fields]
+    feed = spark.createDataFrame(rows, "customer_id long, first_name string, landed_at timestamp")
+    feed = feed.select(*(F.col(c) if c in feed.columns else F.lit(None).cast("string").alias(c) for c in columns))
+    store = TableStore(spark, scratch())
+    store.write_first("bronze", "customers_history", loads_by_landing_date(feed).withColumn("op", F.lit(None).cast("string")))
+    read = lambda *at: sorted((r.customer_id, r.first_name) for r in
+                              read_as_of(store.read("bronze", "customers_history"), ["customer_id"], *at).collect())
+    assert read() == [(1, "afternoon"), (2, "b"), (3, "c")]
+    assert read(utc_instant(noon)) == [(1, "morning"), (2, "b")]
+    roll_back_customers(store, noon)
+    fixes = store.read("bronze", "customers_history").where("op is not null").collect()
+    assert sorted((r.op, r.customer_id, r.first_name) for r in fixes) == [("delete", 3, "c"), ("update", 1, "morning")]
+    assert read() == [(1, "morning"), (2, "b")]
+    roll_back_customers(store, noon)
+    assert len(store.loads("bronze", "customers_history")) == 2
+
+
+def test_stock_counts_up_to_noon(spark):
+    at = lambda hour: dt.datetime(2023, 6, 15, hour, tzinfo=UTC)
+    root = scratch()
+    counts = [(1, 1, 5, at(3)), (1, 1, 7, at(11)), (1, 1, 9, at(13)), (1, 2, 4, at(12))]
+    spark.createDataFrame(counts, FEED_SCHEMAS["stocks"]).write.parquet(f"{root}/stocks.parquet")
+    assert [tuple(r)[:3] for r in bronze_stocks_upsert(spark, root, at(12)).collect()] == [(1, 1, 7)]
+
+
+def test_the_first_run_of_a_load_wins(spark):
+    store = TableStore(spark, scratch())
+    for value in range(8):
+        store.write_load("bronze", "t", spark.createDataFrame([(value,)], "id long"), 0)
+    assert [r.id for r in store.read("bronze", "t").collect()] == [0]
+
+
+def test_landing_folder_and_headers(spark):
+    folder = scratch()
+    assert landing_inventory(spark, folder).count() == 0
+    os.makedirs(f"{folder}/old.csv")
+    for name, text in (("a.csv", "order_id,item_id\n1,2\n"), ("old.csv/b.csv", "item_id,order_id\n4,3\n")):
+        with open(f"{folder}/{name}", "w") as f:
+            f.write(text)
+    assert [r.table_name for r in landing_inventory(spark, folder).collect()] == ["a"]
+    with open(f"{folder}/c.csv", "w") as f:
+        f.write("item_id,order_id\n4,3\n")
+    with pytest.raises(Exception, match="header"):
+        read_feed_csv(spark, f"{folder}/*.csv", table="order_items").collect()
 
 
 def _write_batches(spark, folder, batches):
