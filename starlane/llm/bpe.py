@@ -47,7 +47,7 @@ class PrefixCounter(dict):
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         self._rank = {(vocab[a], vocab[b]): r for r, (a, b) in enumerate(merges)}
         self._built = {vocab[a + b]: (vocab[a], vocab[b], r) for r, (a, b) in enumerate(merges)}
-        self._fits: dict[tuple[int, int], bool] = {}
+        self._fits: dict[int, bool] = {}     # by both tokens' numbers in one
         self._edges: dict[tuple[int, int], list[tuple[int, int]]] = {}
         single = set(self._shown) | {c + end for c in self._shown}
         usable = {t: i for t, i in vocab.items() if t in single or (i in self._built and self._reached(i))}
@@ -84,10 +84,7 @@ class PrefixCounter(dict):
         return not self._crossed(left, right, rank)
 
     def _fit(self, left: int, right: int) -> bool:
-        pair = (left, right)
-        fits = self._fits.get(pair)
-        if fits is None:
-            fits = self._fits[pair] = not self._crossed(left, right)
+        fits = self._fits[left << 32 | right] = not self._crossed(left, right)
         return fits
 
     def _word(self, piece: str) -> list[int]:
@@ -109,11 +106,15 @@ class PrefixCounter(dict):
             at += 1
             start = at - length
             before = last[start]
-            if inner is not None and last[at] < 0 and (not start or fits.get((before, inner)) or self._fit(before, inner)):
-                last[at] = inner
-                count[at] = count[start] + 1
-            if final is not None and not closed[at] and (not start or fits.get((before, final)) or self._fit(before, final)):
-                closed[at] = count[start] + 1
+            if inner is not None and last[at] < 0:
+                fit = fits.get(before << 32 | inner) if start else True
+                if fit or fit is None and self._fit(before, inner):
+                    last[at] = inner
+                    count[at] = count[start] + 1
+            if final is not None and not closed[at]:
+                fit = fits.get(before << 32 | final) if start else True
+                if fit or fit is None and self._fit(before, final):
+                    closed[at] = count[start] + 1
         found = [closed[e] for e in ends] if ends else closed[1:]
         if len(piece) <= _LONGEST_WORD:
             self._pieces_seen[piece] = found
