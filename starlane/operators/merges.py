@@ -31,13 +31,17 @@ def watermark_filter(df: DataFrame, col: str, mark) -> DataFrame:
     return df.where(cond)
 
 
-def watermark_append(target: DataFrame, source: DataFrame, col: str) -> DataFrame:
+def watermark_append(target: DataFrame, source: DataFrame, col: str, undated_if_empty: bool = False) -> DataFrame:
     """Source rows dated strictly after the target's high-water mark on ``col``.
 
     Late rows (on or before the mark) are skipped by design; feeds with late
-    rows use :func:`anti_join_append`.
+    rows use :func:`anti_join_append`. Rows without a date are never appended,
+    except to an empty target with ``undated_if_empty``: it takes every row.
     """
-    return watermark_filter(source, col, high_water_mark(target, col))
+    mark = high_water_mark(target, col)
+    if undated_if_empty and mark is None and target.isEmpty():
+        return source
+    return watermark_filter(source, col, mark)
 
 
 def anti_join_append(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:

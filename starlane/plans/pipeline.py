@@ -21,8 +21,8 @@ from starlane.operators.joins import null_safe_condition
 from starlane.operators.latest import latest_per_key
 from starlane.operators.merges import (
     anti_join_append,
-    high_water_mark,
     merge_insert_only,
+    watermark_append,
     watermark_filter,
 )
 from starlane.plans import warehouse as W
@@ -87,6 +87,37 @@ def run_sql_script(spark: SparkSession, text: str, **tables: DataFrame) -> DataF
     return spark.sql(text, **tables)
 
 
+def script_spec(
+    spark: SparkSession,
+    name: str,
+    layer: str,
+    full: str,
+    incremental: str | None = None,
+    tables: Mapping[str, DataFrame] | None = None,
+    location: str | None = None,
+    skip_empty: bool = True,
+) -> TableSpec:
+    """A table loaded by SQL scripts kept as text.
+
+    The first load runs ``full``; later ones append what ``incremental`` (or
+    else ``full``) returns. ``{name}`` in a script stands for one of
+    ``tables``, ``{stored}`` for the table as it is stored so far, and
+    ``{location}`` for the source folder, to be used in back quotes.
+    """
+    def run(text: str, **more: DataFrame) -> DataFrame:
+        if "{location}" in text:
+            if location is None:
+                raise SpecError(f"{name}: the script asks for a source location")
+            text = text.replace("{location}", location.replace("`", "``").replace("{", "{{").replace("}", "}}"))
+        return run_sql_script(spark, text, **(tables or {}), **more)
+
+    return TableSpec(
+        name, layer, "script", skip_empty=skip_empty,
+        first=lambda: run(full),
+        increment=lambda stored: run(incremental or full, stored=stored),
+    )
+
+
 def load_table(store: TableStore, spec: TableSpec, force_first: bool = False) -> str:
     """Run the first or incremental load a spec calls for; returns what happened.
 
@@ -104,7 +135,7 @@ def load_table(store: TableStore, spec: TableSpec, force_first: bool = False) ->
     if spec.strategy == "merge":
         inc = merge_insert_only(stored, source, spec.keys)
     elif spec.strategy == "watermark":
-        inc = watermark_filter(source, spec.watermark, high_water_mark(stored, spec.watermark))
+        inc = watermark_append(stored, source, spec.watermark)
     elif spec.strategy == "anti_join":
         inc = anti_join_append(stored, source, spec.keys)
     elif spec.strategy == "upsert":
@@ -186,7 +217,7 @@ def warehouse_specs(
             "order_items", "store_orders", "products", "brands", "categories", "customers", "staffs", "stores")))
 
     def sales_increment(stored: DataFrame) -> DataFrame:
-        return watermark_filter(silver_sales(), "order_date", high_water_mark(stored, "order_date"))
+        return watermark_append(stored, silver_sales(), "order_date")
 
     def snapshot() -> DataFrame:
         return W.stocks_snapshot(stock_at(feeds["stocks"], as_of).select("store_id", "product_id", "quantity"), as_of)
@@ -216,7 +247,7 @@ def warehouse_specs(
 
     def fact_sales_increment(stored: DataFrame) -> DataFrame:
         sales = store.read("silver", "orders_sales")
-        return fact_sales_rows(watermark_filter(sales, "order_date", high_water_mark(stored, "order_date")))
+        return fact_sales_rows(watermark_append(stored, sales, "order_date", undated_if_empty=True))
 
     def fact_stocks_rows(snap: DataFrame) -> DataFrame:
         d = dims()

@@ -26,7 +26,7 @@ from starlane.plans.pipeline import (
     run_warehouse,
     warehouse_summary,
 )
-from starlane.plans.sales import DEFAULT_STOCK_DATE, stock_at
+from starlane.plans.sales import DEFAULT_STOCK_DATE, SALES_LINES_SQL, reconcile_months, sales_lines, stock_at
 from starlane.session import new_work_folder
 from starlane.sources.feeds import FEED_NAMES, read_feeds, read_table
 from starlane.sources.tables import TableStore
@@ -104,6 +104,20 @@ SELECT (SELECT product_sk FROM dim_products m WHERE m.product_id = row.product_i
 FROM sales AS row
 """
 
+FACT_SALES_RECONCILIATION_SQL = SALES_LINES_SQL + """,
+sides AS (
+  SELECT h.order_date, i.quantity * i.list_price * (1 - coalesce(i.discount, 0)) AS amount, 0 AS is_fact
+  FROM items i LEFT JOIN headers h ON i.order_id = h.order_id
+  UNION ALL
+  SELECT order_date, quantity * list_price * (1 - coalesce(discount, 0)), 1 FROM (""" + ORDERS_SALES_SQL + """)
+)
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month,
+       count(*) FILTER (is_fact = 0) AS source_lines, count(*) FILTER (is_fact = 1) AS fact_rows,
+       coalesce(sum(amount) FILTER (is_fact = 0), 0) AS source_amount,
+       coalesce(sum(amount) FILTER (is_fact = 1), 0) AS fact_amount
+FROM sides GROUP BY 1
+"""
+
 STAR_REVENUE_BY_BRAND_YEAR_SQL = GOLD_CTES_SQL + """,
 fact AS (""" + FACT_SALES_SQL.replace(GOLD_CTES_SQL, "") + """)
 SELECT dp.brand_name, cal.year, count(*) AS fact_rows, CAST(sum(f.quantity) AS BIGINT) AS units,
@@ -186,13 +200,17 @@ def orders_sales(spark: SparkSession, root: str) -> DataFrame:
     return load_silver_sales(spark, root, new_store(spark, "orders-sales"))
 
 
-def _dimension_job(spark: SparkSession, root: str, dim: W.Dimension) -> DataFrame:
-    store = new_store(spark, dim.name.replace("_", "-"))
-    sales = load_silver_sales(spark, root, store)
-    store.write_first("gold", dim.name, W.build_dimension(sales, dim))
+def _load_dimension(spark: SparkSession, root: str, store: TableStore, dim: W.Dimension) -> DataFrame:
+    """Store one dimension, read straight from the joins so that Spark prunes what it doesn't need."""
+    feeds = read_feeds(spark, root, SALES_FEEDS)
+    store.write_first("gold", dim.name, W.build_dimension(W.orders_sales(*(feeds[n] for n in SALES_FEEDS)), dim))
     return store.read("gold", dim.name)
 
 
+def _dimension_job(spark: SparkSession, root: str, dim: W.Dimension) -> DataFrame:
+    return _load_dimension(spark, root, new_store(spark, dim.name.replace("_", "-")), dim)
+
+
 def dim_products(spark: SparkSession, root: str) -> DataFrame:
     """Gold product dimension: one member per product id seen in sales, dense key."""
     return _dimension_job(spark, root, W.DIM_PRODUCTS)
@@ -222,6 +240,15 @@ def gold_dimensions(spark: SparkSession, root: str, purpose: str) -> tuple[Table
     return store, tables
 
 
+def stock_dimensions(spark: SparkSession, root: str, purpose: str) -> tuple[TableStore, dict[str, DataFrame]]:
+    """Store the dimensions that stock facts look up: products, stores and the calendar."""
+    store = new_store(spark, purpose)
+    tables = {dim.name: _load_dimension(spark, root, store, dim) for dim in (W.DIM_PRODUCTS, W.DIM_STORES)}
+    store.write_first("gold", "dim_date", W.dim_date(spark))
+    tables["dim_date"] = store.read("gold", "dim_date")
+    return store, tables
+
+
 def gold_sales(spark: SparkSession, root: str) -> tuple[TableStore, dict[str, DataFrame]]:
     """Store silver sales, dimensions, calendar and the sales fact; return the stored tables."""
     store, t = gold_dimensions(spark, root, "fact-sales")
@@ -237,6 +264,12 @@ def fact_sales(spark: SparkSession, root: str) -> DataFrame:
     return gold_sales(spark, root)[1]["fact_sales"]
 
 
+def fact_sales_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines beside the stored sales fact, per month: what repeats and versions add, what is lost."""
+    lines = sales_lines(read_table(spark, root, "order_items"), read_table(spark, root, "store_orders"), undated=True)
+    return reconcile_months(lines, fact_sales(spark, root))
+
+
 def revenue_by_brand_year(fact: DataFrame, dim_products: DataFrame, calendar: DataFrame) -> DataFrame:
     """Star join: fact rows with brand (via product key) and year (via date key), summed."""
     prod = dim_products.select(F.col("product_sk").alias("_psk"), "brand_name")
@@ -298,36 +331,47 @@ def snapshots_for_dates(stocks: DataFrame, dates: list[dt.date]) -> DataFrame:
     Each count is assigned to the first run date on or after its landing day
     (a binary search over the sorted dates), the latest count per key and
     run date is kept, and it stays current up to the next run date at which
-    the key has a newer count. Only then is each count paired with the run
-    dates it covers, through a range join against the short, broadcast list
-    of dates - so nothing larger than the output is ever built.
+    the key has a newer count. Only then is each count repeated for the run
+    dates it covers, so nothing larger than the output is ever built.
     """
-    spark = stocks.sparkSession
     dates = sorted(set(dates))
     epoch = [(d - dt.date(1970, 1, 1)).days for d in dates]
-    cal = spark.createDataFrame([(i, d) for i, d in enumerate(dates)], "_i int, dt_stock date")
     day = F.unix_date(utc_date("landed_at"))
-    rows = stocks.where(day <= F.lit(epoch[-1])).withColumn("_b", range_bucket(day - 1, epoch))
+    landed = stocks.where(F.col("landed_at") < utc_instant(dates[-1] + dt.timedelta(days=1)))
+    rows = landed.withColumn("_b", range_bucket(day - 1, epoch))
     winners = latest_per_key(rows, ["store_id", "product_id", "_b"])
     later = Window.partitionBy("store_id", "product_id").orderBy("_b").rangeBetween(1, Window.unboundedFollowing)
     spans = winners.withColumn("_next", F.coalesce(F.min("_b").over(later), F.lit(len(dates))))
-    paired = spans.join(
-        F.broadcast(cal), (cal["_i"] >= spans["_b"]) & (cal["_i"] < spans["_next"]), "inner"
-    )
-    return paired.select("store_id", "product_id", "quantity", "dt_stock")
+    covered = F.slice(F.array(*[F.lit(d) for d in dates]), F.col("_b") + 1, F.col("_next") - F.col("_b"))
+    return spans.select("store_id", "product_id", "quantity", F.explode(covered).alias("dt_stock"))
+
+
+def append_missing_snapshots(store: TableStore, stocks: DataFrame, dates: list[dt.date]) -> list[dt.date]:
+    """Append the snapshots of those ``dates`` that aren't stored yet, in one pass; returns them."""
+    exists = store.exists("silver", "stocks_snapshot")
+    # One row per snapshot date reaches the driver.
+    known = {r[0] for r in store.read("silver", "stocks_snapshot").select("dt_stock").distinct().collect()} if exists else set()
+    missing = sorted(set(dates) - known)
+    if missing:
+        snaps = snapshots_for_dates(stocks, missing)
+        if exists:
+            store.append("silver", "stocks_snapshot", snaps)
+        else:
+            store.write_first("silver", "stocks_snapshot", snaps)
+    return missing
 
 
 def stocks_snapshot_month_ends(spark: SparkSession, root: str) -> DataFrame:
-    """Backfill of the stock snapshot for every month end of 2021-2023, stored as one table."""
+    """Backfill of the stock snapshot for every month end of 2021-2023 that isn't stored yet."""
     dates = month_ends(dt.date(2021, 1, 1), dt.date(2023, 12, 31))
     store = new_store(spark, "snapshot-backfill")
-    store.write_first("silver", "stocks_snapshot", snapshots_for_dates(read_table(spark, root, "stocks"), dates))
+    append_missing_snapshots(store, read_table(spark, root, "stocks"), dates)
     return store.read("silver", "stocks_snapshot")
 
 
 def fact_stocks(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_STOCK_DATE) -> DataFrame:
     """Gold stock fact for the snapshot of ``as_of``, keyed on the stored dimensions."""
-    store, t = gold_dimensions(spark, root, "fact-stocks")
+    store, t = stock_dimensions(spark, root, "fact-stocks")
     append_snapshot(store, read_table(spark, root, "stocks"), as_of)
     fact = W.fact_stocks(store.read("silver", "stocks_snapshot"), t["dim_products"], t["dim_stores"], t["dim_date"])
     store.write_first("gold", "fact_stocks", fact)
@@ -338,7 +382,7 @@ def fact_stocks_incremental(
     spark: SparkSession, root: str, as_of1: dt.date = dt.date(2023, 6, 30), as_of2: dt.date = dt.date(2023, 12, 31)
 ) -> DataFrame:
     """Rows a second snapshot run appends to the stock fact (only dates after the fact's latest)."""
-    store, t = gold_dimensions(spark, root, "fact-stocks-increment")
+    store, t = stock_dimensions(spark, root, "fact-stocks-increment")
     stocks = read_table(spark, root, "stocks")
     append_snapshot(store, stocks, as_of1)
     first = W.fact_stocks(store.read("silver", "stocks_snapshot"), t["dim_products"], t["dim_stores"], t["dim_date"])

@@ -67,13 +67,23 @@ def current_order_headers(store_orders: DataFrame) -> DataFrame:
     return latest_one_per_key(store_orders, ["order_id"], order)
 
 
-def sales_lines(order_items: DataFrame, store_orders: DataFrame) -> DataFrame:
-    """De-duplicated order lines joined to their current header, with ``amount``."""
-    items = order_items.select(*LINE_COLUMNS).dropDuplicates()
+def sales_lines(order_items: DataFrame, store_orders: DataFrame, undated: bool = False) -> DataFrame:
+    """De-duplicated order lines joined to their current header, with ``amount``.
+
+    Lines without a header or an order date are left out unless ``undated``.
+    Copies of a line share its order, so one shuffle on ``order_id`` serves
+    both the de-duplication and the join.
+    """
+    items = order_items.select(*LINE_COLUMNS)
     headers = current_order_headers(
         store_orders.select("order_id", "store_id", "customer_id", "staff_id", "order_date", "landed_at")
-    ).where(F.col("order_date").isNotNull()).drop("landed_at")
-    return items.join(headers, "order_id", "inner").withColumn("amount", net_amount())
+    ).drop("landed_at")
+    if undated:
+        joined = items.dropDuplicates().join(headers, "order_id", "left")
+    else:
+        items = items.where(F.col("order_id").isNotNull()).repartition("order_id").dropDuplicates()
+        joined = items.join(headers.where(F.col("order_date").isNotNull()), "order_id", "inner")
+    return joined.withColumn("amount", net_amount())
 
 
 def read_sales_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -360,9 +370,9 @@ def customer_monthly_cohorts(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------- approximate distinct customers
 
-# HLL sketch precision: 2^14 registers, about 0.8% standard error; sketches
-# of small sets keep every hashed value and so count them exactly.
-HLL_LG_CONFIG_K = 14
+# Theta sketches keep up to 2^14 hashed values: smaller sets are counted exactly,
+# larger ones with about 0.8% standard error.
+THETA_LG_ENTRIES = 14
 
 DISTINCT_CUSTOMERS_BY_STORE_MONTH_SQL = SALES_LINES_SQL + """
 SELECT store_id, CAST(date_trunc('month', order_date) AS DATE) AS month,
@@ -371,12 +381,12 @@ FROM lines WHERE customer_id IS NOT NULL GROUP BY 1, 2
 """
 
 
-def approx_distinct_customers(lines: DataFrame, lg_config_k: int = HLL_LG_CONFIG_K) -> DataFrame:
-    """Estimated distinct customers per store and month from mergeable HLL sketches."""
+def approx_distinct_customers(lines: DataFrame, lg_entries: int = THETA_LG_ENTRIES) -> DataFrame:
+    """Estimated distinct customers per store and month from mergeable theta sketches."""
     return (
         lines.where(F.col("customer_id").isNotNull())
         .groupBy("store_id", month_start("order_date").alias("month"))
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)).cast("double").alias("customers"))
+        .agg(F.theta_sketch_estimate(F.theta_sketch_agg("customer_id", lg_entries)).cast("double").alias("customers"))
     )
 
 
@@ -407,6 +417,27 @@ def order_amount_quantiles_by_store(spark: SparkSession, root: str) -> DataFrame
     return order_value_quantiles(read_sales_lines(spark, root))
 
 
+# ------------------------------------------------------- fact reconciliation
+
+def reconcile_months(lines: DataFrame, fact: DataFrame) -> DataFrame:
+    """Rows and net amount per month of the order lines beside those of a sales fact.
+
+    ``lines`` includes undated ones, which both sides report under a NULL month.
+    A side without rows in a month shows 0.
+    """
+    def side(rows: DataFrame, amount: Column, is_fact: int) -> DataFrame:
+        return rows.select(month_start("order_date").alias("month"), amount.alias("amount"), F.lit(is_fact).alias("is_fact"))
+
+    both = side(lines, F.col("amount"), 0).unionByName(side(fact, net_amount(), 1))
+    source, stored = F.col("is_fact") == 0, F.col("is_fact") == 1
+    return both.groupBy("month").agg(
+        F.count_if(source).alias("source_lines"),
+        F.count_if(stored).alias("fact_rows"),
+        F.coalesce(F.sum(F.when(source, F.col("amount"))), F.lit(0.0)).alias("source_amount"),
+        F.coalesce(F.sum(F.when(stored, F.col("amount"))), F.lit(0.0)).alias("fact_amount"),
+    )
+
+
 # ---------------------------------------------------------------- stock
 
 DEFAULT_STOCK_DATE = dt.date(2023, 12, 31)

@@ -47,12 +47,14 @@ def orders_sales(
     customers: DataFrame,
     staffs: DataFrame,
     stores: DataFrame,
+    sent_product: bool = False,
 ) -> DataFrame:
     """Denormalise every order line through seven left joins.
 
     Every line is kept; a key present k times in a looked-up table repeats the
     line k times. Ids come from the looked-up side, so a dangling id becomes
     NULL. Names are ``first || ' ' || last`` and NULL when either part is.
+    ``sent_product`` adds ``sent_product_id``, the product id as the line gave it.
 
     Plan: lookups keyed on header columns (customers, staffs, stores) are
     joined to the order headers first - headers are several times fewer than
@@ -96,7 +98,8 @@ def orders_sales(
     # and broadcasts them only below its threshold.
     x = lines.join(h, lines["order_id"] == h["_h_order_id"], "left")
     x = x.join(prod, x["_line_product_id"] == prod["product_id"], "left")
-    return x.select(*SALES_COLUMNS)
+    sent = [F.col("_line_product_id").alias("sent_product_id")] if sent_product else []
+    return x.select(*SALES_COLUMNS, *sent)
 
 
 # --------------------------------------------------------------- dimensions
@@ -207,6 +210,19 @@ def fact_sales(
     return x.select(*FACT_SALES_COLUMNS)
 
 
+LINE_KEY = ("order_id", "item_id", "sent_product_id")
+
+
+def late_sales(sales: DataFrame, stored_lines: DataFrame) -> DataFrame:
+    """Dated sales rows whose line is not in the fact yet, for a repair load.
+
+    Loads by high-water mark skip orders that arrive late. ``stored_lines``
+    holds the line keys of all rows the fact has taken; keys are compared
+    null-safely, so a re-sent line of a stored key adds nothing.
+    """
+    return anti_join_null_safe(sales.where(F.col("order_date").isNotNull()), stored_lines, LINE_KEY)
+
+
 def stocks_snapshot(stock_state: DataFrame, as_of: dt.date) -> DataFrame:
     """The stock state stamped with the run date ``dt_stock``."""
     return stock_state.select("store_id", "product_id", "quantity", F.lit(as_of).alias("dt_stock"))

@@ -62,6 +62,10 @@ class _FileSystem:
         fs, p = self._fs(path)
         fs.create(p, True).close()
 
+    def remove(self, path: str) -> None:
+        fs, p = self._fs(path)
+        fs.delete(p, True)
+
     def list_dirs(self, path: str) -> list[str]:
         fs, p = self._fs(path)
         if not fs.exists(p):
@@ -80,6 +84,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._fs = _FileSystem(spark)
+        self._written: set[str] = set()     # what this object has written itself
 
     # ------------------------------------------------------------ layout
     def path(self, layer: str, name: str) -> str:
@@ -125,9 +130,9 @@ class TableStore:
         return self._current_generation(layer, name) is not None
 
     # -------------------------------------------------------------- read
-    def read(self, layer: str, name: str, with_load_id: bool = False) -> DataFrame:
-        """The table's rows across its committed loads; ``_load_id`` on request."""
-        loads = self.loads(layer, name)
+    def read(self, layer: str, name: str, with_load_id: bool = False, newest_only: bool = False) -> DataFrame:
+        """The table's rows across its committed loads, or of the newest; ``_load_id`` on request."""
+        loads = self.loads(layer, name)[-1 if newest_only else 0 :]
         if not loads:
             raise FileNotFoundError(f"table {layer}.{name} has no committed load")
         # Footers are merged only for a table widened by a schema-merging append;
@@ -164,6 +169,7 @@ class TableStore:
         target = f"{load_dir}/run={number:06d}-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(target)
         self._fs.touch(f"{target}/_committed")
+        self._written.add(target)
         return target
 
     def write_load(self, layer: str, name: str, df: DataFrame, load_id: int) -> None:
@@ -182,6 +188,12 @@ class TableStore:
             self._write(df.limit(0), f"{self.path(layer, name)}/gen={g}", 0)
         self._write(df, f"{self.path(layer, name)}/gen={g}", load_id)
 
+    def remove_load(self, layer: str, name: str, load_id: int) -> None:
+        """Remove a replaced load that this object wrote; the first load and others' loads stay."""
+        for load in self.loads(layer, name):
+            if load.load_id == load_id != 0 and load.path in self._written:
+                self._fs.remove(load.path)
+
     def write_first(self, layer: str, name: str, df: DataFrame) -> None:
         """First load: the table becomes exactly ``df`` (a new generation if it existed)."""
         gens = self._generations(layer, name)

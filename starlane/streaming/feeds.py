@@ -63,13 +63,6 @@ def _arrival_order() -> Column:
     return F.struct(*parts)
 
 
-def first_arrivals(batch: DataFrame) -> DataFrame:
-    """One line per key within a static batch: earliest landing, then smallest measures (NULL last)."""
-    order = [F.col("landed_at").asc(), F.asc_nulls_last("quantity"), F.asc_nulls_last("list_price"),
-             F.asc_nulls_last("discount")]
-    return latest_one_per_key(batch, list(LINE_KEY), order)
-
-
 def dedup_order_lines(
     spark: SparkSession, landing: str, store: TableStore, checkpoint: str, max_files_per_trigger: int = 32
 ) -> DataFrame:
@@ -122,21 +115,31 @@ def upsert_stock_levels(
 ) -> DataFrame:
     """Stream stock counts into a current-stock table, later counts replacing earlier ones.
 
-    Every micro-batch appends its latest count per key as a load; the current
-    table is the latest count per key over all loads, whatever order the
-    counts arrived in.
+    Every micro-batch writes the table anew, merged with its own counts, as
+    the load of its batch id; the newest load is the current table, whatever
+    order the counts arrived in. A batch that is replayed after its load was
+    committed changes nothing. Loads that this run has replaced are removed,
+    but for the one before the newest, which readers may still have open.
     """
+    written: list[int] = []
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.write_load("bronze", "stock_counts", _latest_counts(batch), batch_id)
+        stored = [ld.load_id for ld in store.loads("bronze", "stock_levels")]
+        if batch_id in stored:
+            return
+        counts = batch if not stored else current_stock_levels(store).unionByName(batch)
+        store.write_load("bronze", "stock_levels", _latest_counts(counts), batch_id)
+        written.append(batch_id)
+        while len(written) > 2:
+            store.remove_load("bronze", "stock_levels", written.pop(0))
 
     _run(read_feed_stream(spark, landing, "stocks", max_files_per_trigger), handle, checkpoint)
     return current_stock_levels(store)
 
 
 def current_stock_levels(store: TableStore) -> DataFrame:
-    """The current-stock table: the latest count per key across every stored load."""
-    return _latest_counts(store.read("bronze", "stock_counts"))
+    """The current-stock table: one row per store and product."""
+    return store.read("bronze", "stock_levels", newest_only=True)
 
 
 # --------------------------------------------------- landed lines per day
