@@ -12,19 +12,14 @@ from starlane.functions.columns import utc_date
 
 def duplicate_counts(name: str, df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows, distinct rows and repeated key values (null-safe) of one feed, as one row."""
-    rows = df.agg(F.count(F.lit(1)).alias("v")).select(F.lit("row_count").alias("m"), "v")
-    distinct = df.dropDuplicates().agg(F.count(F.lit(1)).alias("v")).select(F.lit("distinct_rows").alias("m"), "v")
-    # groupBy puts NULL key parts in one group, so keys compare null-safely.
-    repeated = (
-        df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-        .agg(F.count(F.lit(1)).alias("v")).select(F.lit("repeated_keys").alias("m"), "v")
-    )
-    metrics = rows.unionByName(distinct).unionByName(repeated)
-    return metrics.groupBy().agg(
+    # One scan: equal rows first, then keys. groupBy puts NULL key parts in one group.
+    distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_rows"))
+    per_key = distinct.groupBy(*keys).agg(F.sum("_rows").alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
+    return per_key.agg(
         F.lit(name).alias("table_name"),
-        F.max(F.when(F.col("m") == "row_count", F.col("v"))).alias("row_count"),
-        F.max(F.when(F.col("m") == "distinct_rows", F.col("v"))).alias("distinct_rows"),
-        F.max(F.when(F.col("m") == "repeated_keys", F.col("v"))).alias("repeated_keys"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("row_count"),
+        F.coalesce(F.sum("_distinct"), F.lit(0)).cast("long").alias("distinct_rows"),
+        F.count_if(F.col("_rows") > 1).alias("repeated_keys"),
     )
 
 
