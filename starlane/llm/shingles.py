@@ -15,7 +15,7 @@ import numpy as np
 import xxhash
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-BITMAP_LONGS = 8
+_FEWEST_BITS = 512
 _FIRST = 4          # smallest set size with a band
 _RATIO = 1.4        # largest size over smallest size of a band
 
@@ -96,10 +96,11 @@ class Similarity:
 
 
 def bitmap(hashes: np.ndarray) -> np.ndarray:
-    """Parity of the number of elements per hash slot, as BITMAP_LONGS longs.
+    """Parity of the number of elements per hash slot, as longs: one slot or more for each element.
 
-    Two sets differ in at least as many elements as their bitmaps differ in bits.
+    Two sets differ in at least as many elements as their bitmaps differ in bits. The number of
+    slots is a power of two, so the halves of a bitmap combined by XOR are that of half the length.
     """
-    slots = (hashes & np.uint64(64 * BITMAP_LONGS - 1)).astype(np.int64)
-    odd = np.bincount(slots, minlength=64 * BITMAP_LONGS) & 1
+    slots = max(_FEWEST_BITS, 1 << (len(hashes) - 1).bit_length()) if len(hashes) else _FEWEST_BITS
+    odd = np.bincount((hashes & np.uint64(slots - 1)).astype(np.int64), minlength=slots) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starlane.session import new_work_folder
 
+_BROADCAST_ROWS = 500_000
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once below ``spark.checkpoint.dir`` and read it back.
@@ -15,3 +17,8 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = new_work_folder(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def bounded(small: DataFrame) -> DataFrame:
+    """A stored table of short rows, marked for broadcast up to 500,000 rows; else a join shuffles both sides."""
+    return F.broadcast(small) if small.count() <= _BROADCAST_ROWS else small
