@@ -20,6 +20,7 @@ import regex
 _SPACE = "".join(map(chr, [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 _RUNS = re.compile(f"[^{_SPACE}]+|[{_SPACE}]+")
 _NEVER = 1 << 60
+ESCAPE = b"\x80"
 _MOST_WORDS, _LONGEST_WORD = 400_000, 64    # remembered per Python worker
 
 
@@ -31,6 +32,11 @@ def _byte_characters() -> list[str]:
     return [shown[b] for b in range(256)]
 
 
+def _packed(change: int) -> bytes:
+    """One signed byte, or ESCAPE and four bytes where that is too narrow."""
+    return bytes([change & 255]) if -128 < change < 128 else ESCAPE + change.to_bytes(4, "little", signed=True)
+
+
 class PrefixCounter(dict):
     """Maps a run of blanks or non-blanks to the change in token count at each of its characters."""
 
@@ -173,6 +179,8 @@ class PrefixCounter(dict):
 
     def _keep(self, run: str, counts: list[int]) -> bytes:
         found = bytes([(after - before) & 255 for before, after in zip([0, *counts], counts)])
+        if max(counts) > 127:
+            found = b"".join([_packed(after - before) for before, after in zip([0, *counts], counts)])
         if len(run) <= _LONGEST_WORD:
             if len(self) >= _MOST_WORDS:
                 self.clear()
@@ -182,7 +190,7 @@ class PrefixCounter(dict):
         return found
 
     def changes(self, text: str) -> bytes:
-        """Per character of ``text`` the change in token count, as signed bytes."""
+        """Per character of ``text`` the change in token count, as signed bytes; see _packed for large ones."""
         return b"".join(map(self.__getitem__, _RUNS.findall(text)))
 
 

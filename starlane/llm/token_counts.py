@@ -1,7 +1,7 @@
 """Token counts of texts, kept for every prefix.
 
 A text is encoded once. What is stored is how the token count changes at each of its characters,
-a byte each, so the exact count of any prefix is a sum and the longest prefix within a budget a
+mostly a byte each, so the exact count of any prefix is a sum and the longest prefix within a budget a
 search; neither encodes anything again.
 """
 
@@ -16,7 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from starlane.llm.bpe import prefix_counter
+from starlane.llm.bpe import ESCAPE, prefix_counter
+
+
+def unpacked(changes: bytes) -> np.ndarray:
+    """The change in token count at each character."""
+    if ESCAPE not in changes:
+        return np.frombuffer(changes, np.int8)
+    parts, at = [], 0
+    while (end := changes.find(ESCAPE, at)) >= 0:
+        parts += [np.frombuffer(changes[at:end], np.int8), np.frombuffer(changes[end + 1 : end + 5], "<i4")]
+        at = end + 5
+    return np.concatenate([*parts, np.frombuffer(changes[at:], np.int8)])
 
 
 def prefix_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -27,7 +38,8 @@ def prefix_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     special strings inside a text count as one token. ``docs`` needs ``doc_id`` and ``text``.
 
     Returns a row per input row: doc_id, n_bytes and n_tokens of the text, and ``changes``, a
-    signed byte per character (a longer prefix can need fewer tokens). A position inside a
+    signed byte per character (a longer prefix can need fewer tokens), or five bytes for a character
+    of more than 127 tokens, such as a letter under a long stack of marks; ``unpacked`` reads both. A position inside a
     composed character has the count before that character. A NULL text counts as empty.
     """
     with open(tokenizer, encoding="utf-8") as f:
@@ -37,7 +49,7 @@ def prefix_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
         counter = prefix_counter(vocabulary.value)
         for batch in batches:
             changes = [counter.changes(t or "") for t in batch["text"].to_pylist()]
-            totals = [int(np.frombuffer(c, np.int8).sum(dtype=np.int64)) for c in changes]
+            totals = [int(unpacked(c).sum(dtype=np.int64)) for c in changes]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["n_bytes"], pa.array(totals, pa.int64()), pa.array(changes, pa.binary())],
                 ["doc_id", "n_bytes", "n_tokens", "changes"])
@@ -50,14 +62,14 @@ def prefix_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
 @F.pandas_udf(LongType())
 def tokens_before(changes: pd.Series, position: pd.Series) -> pd.Series:
     """Exact token count of the first ``position`` characters."""
-    return pd.Series([int(np.frombuffer(c, np.int8)[:p].sum(dtype=np.int64)) for c, p in zip(changes, position)])
+    return pd.Series([int(unpacked(c)[:p].sum(dtype=np.int64)) for c, p in zip(changes, position)])
 
 
 @F.pandas_udf(LongType())
 def longest_prefix(changes: pd.Series, budget: pd.Series) -> pd.Series:
     """Length in characters of the longest prefix of at most ``budget`` tokens."""
     def fit(c, most):
-        within = np.flatnonzero(np.cumsum(np.frombuffer(c, np.int8), dtype=np.int64) <= most)
+        within = np.flatnonzero(np.cumsum(unpacked(c), dtype=np.int64) <= most)
         return int(within[-1]) + 1 if len(within) else 0
 
     return pd.Series([fit(c, b) for c, b in zip(changes, budget)])

@@ -37,6 +37,17 @@ def test_every_prefix(spark, path, count):
             assert total == count(text[:k]), text[:k]
 
 
+def test_letters_with_many_marks(spark, path, count):
+    letters = ["a" + "\u0323\u0301" * n for n in (30, 45, 50, 150)]
+    texts = [f"one {letter} two {letter}" for letter in letters]
+    docs = spark.createDataFrame([(i, t, 4 + len(letters[i])) for i, t in enumerate(texts)], "doc_id long, text string, end int").coalesce(1)
+    counted = prefix_tokens(docs, path).join(docs.select("doc_id", "end"), "doc_id").withColumn("before", tokens_before("changes", "end"))
+    for row in counted.withColumn("fits", longest_prefix("changes", "before")).collect():
+        text = texts[row.doc_id]
+        assert (row.n_tokens, row.before) == (count(text), count(text[: row.end]))
+        assert row.fits == row.end + 1      # the blank after the letter costs nothing
+
+
 def test_budgets(spark, path, count):
     text = TEXTS[3]
     counted = prefix_tokens(spark.createDataFrame([(None, text)], "doc_id long, text string"), path)
