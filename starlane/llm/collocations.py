@@ -73,7 +73,8 @@ class _Words(dict):
         self.known, self._words, self._others = len(ranked), list(ranked), others
 
     def __missing__(self, word: bytes) -> int:
-        if self._others is None or not _noted(self._others, np.array([_word_slot(word)]))[0]:
+        slot = _word_slot(word)
+        if self._others is None or not int(self._others[slot >> 6]) >> (slot & 63) & 1:
             return -1
         self[word] = number = len(self._words)
         self._words.append(word)
