@@ -142,7 +142,7 @@ class PrefixCounter(dict):
         counts, total = [], 0
         for piece in self._pieces.findall(normal):
             own = self._word(piece)
-            if piece[0] == "'" and len(piece) > 1:      # a shorter prefix is split otherwise
+            if piece[0] == "'" and piece[1:2].isalpha():    # 're and the like: a shorter prefix is split otherwise
                 own = [*(self._total(piece[:k]) for k in range(1, len(piece))), own[-1]]
             counts += [total + n for n in own]
             total += own[-1]

@@ -1,11 +1,14 @@
 """Prefix token counts against the tokenizers library, prefix by prefix."""
 
 import os
+import time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starlane.llm.token_counts import longest_prefix, prefix_tokens, tokens_before
+from starlane.llm.bpe import prefix_counter
+from starlane.llm.token_counts import longest_prefix, prefix_tokens, tokens_before, unpacked
 
 TEXTS = [
     "", None, " \n\t", "Hello, world! It's 12345 o'clock.", "'re you're 'r 'LL", "internationalization tokenization",
@@ -48,6 +51,16 @@ def test_letters_with_many_marks(spark, path, count):
         assert row.fits == row.end + 1      # the blank after the letter costs nothing
 
 
+def test_long_runs_of_signs(path, count):
+    with open(path, encoding="utf-8") as f:
+        counter = prefix_counter(f.read())
+    for run in ("'" + "-" * 60, "''" + "=*" * 30, "'ll'll--'", "it's'!!'re"):
+        assert np.cumsum(unpacked(counter.changes(run))).tolist() == [count(run[: k + 1]) for k in range(len(run))]
+    began = time.process_time()
+    assert unpacked(counter.changes("'" + "-" * 100_000)).sum() == count("'" + "-" * 100_000)
+    assert time.process_time() - began < 3      # the count by the library included
+
+
 def test_budgets(spark, path, count):
     text = TEXTS[3]
     counted = prefix_tokens(spark.createDataFrame([(None, text)], "doc_id long, text string"), path)
