@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlane.session import new_work_folder
 
 _BROADCAST_ROWS = 500_000
 
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once below ``spark.checkpoint.dir`` and read it back.
 
@@ -19,6 +20,10 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def bounded(small: DataFrame) -> DataFrame:
-    """A stored table of short rows, marked for broadcast up to 500,000 rows; else a join shuffles both sides."""
-    return F.broadcast(small) if small.count() <= _BROADCAST_ROWS else small
+def bounded(small: DataFrame, items: Column | None = None) -> DataFrame:
+    """A stored table of short rows, marked for broadcast up to 500,000 rows; else a join shuffles both sides.
+
+    Where rows hold lists, ``items`` is the length of a row's list; together they may have 2,000,000.
+    """
+    rows, held = small.agg(F.count("*"), F.sum(items if items is not None else F.lit(0))).first()
+    return F.broadcast(small) if rows <= _BROADCAST_ROWS and (held or 0) <= 4 * _BROADCAST_ROWS else small
