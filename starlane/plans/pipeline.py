@@ -4,8 +4,10 @@ Each stored table has a :class:`TableSpec` naming its layer and load
 strategy. A table with no committed first load gets one; an existing table
 takes its incremental load. All specs are validated before anything is
 written. Tables are written layer by layer, dimensions before the facts that
-look them up, and every later step re-reads what earlier steps stored, so
-facts use the stored keys and a restarted run picks up where it stopped.
+look them up, and every later step reads what earlier steps stored, so
+facts use the stored keys and a restarted run picks up where it stopped. All
+loads of a run share one number; a later run reads only the upstream loads with
+greater numbers than the table's own.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from starlane.operators.joins import null_safe_condition
 from starlane.operators.latest import latest_per_key
 from starlane.operators.merges import (
     anti_join_append,
+    high_water_mark,
     merge_insert_only,
     watermark_append,
     watermark_filter,
@@ -54,7 +57,8 @@ class TableSpec:
     stored maximum of ``watermark``), ``anti_join`` (rows with an unseen
     composite key), ``script`` (a function computing the increment from the
     stored table), ``snapshot`` (one stamped copy per run date) or ``static``
-    (built once, never incremented).
+    (built once, never incremented). ``sources`` names the stored tables that an
+    increment reads: without new loads there, nothing is computed.
     """
 
     name: str
@@ -63,6 +67,7 @@ class TableSpec:
     keys: tuple[str, ...] = ()
     watermark: str | None = None
     skip_empty: bool = True
+    sources: tuple[tuple[str, str], ...] = ()
     first: Callable[[], DataFrame] | None = field(default=None, compare=False)
     increment: Callable[[DataFrame], DataFrame | None] | None = field(default=None, compare=False)
 
@@ -118,45 +123,63 @@ def script_spec(
     )
 
 
-def load_table(store: TableStore, spec: TableSpec, force_first: bool = False) -> str:
+def load_table(store: TableStore, spec: TableSpec, force_first: bool = False, run: int | None = None) -> str:
     """Run the first or incremental load a spec calls for; returns what happened.
 
-    ``'first'`` (table created), ``'append'``, ``'replace'`` (a new state
-    replaced the table) or ``'skip'`` (nothing new, nothing written).
+    ``'first'`` (table created), ``'append'``, ``'replace'`` (changed rows took
+    the place of stored ones) or ``'skip'`` (nothing new). ``run`` numbers the
+    load; by default it is greater than all numbers in the store. A table with
+    ``sources`` that finds nothing new in their latest loads stores an
+    empty load, so that the next run doesn't read them again.
     """
     validate_spec(spec)
-    if force_first or not store.exists(spec.layer, spec.name):
-        store.write_first(spec.layer, spec.name, spec.first())
+    table = (spec.layer, spec.name)
+    run = store.next_load() if run is None else run
+    if spec.strategy == "upsert":
+        return _load_current(store, spec)
+    if force_first or not store.exists(*table):
+        store.write_first(*table, spec.first(), load_id=run)
         return "first"
     if spec.strategy == "static":
         return "skip"
-    stored = store.read(spec.layer, spec.name)
-    source = spec.first() if spec.strategy in ("merge", "upsert", "watermark", "anti_join") else None
+    if spec.sources and all(store.newest(*s) <= store.newest(*table) for s in spec.sources):
+        return "skip"
+    stored = store.read(*table)
+    source = spec.first() if spec.strategy in ("merge", "watermark", "anti_join") else None
     if spec.strategy == "merge":
         inc = merge_insert_only(stored, source, spec.keys)
     elif spec.strategy == "watermark":
         inc = watermark_append(stored, source, spec.watermark)
     elif spec.strategy == "anti_join":
         inc = anti_join_append(stored, source, spec.keys)
-    elif spec.strategy == "upsert":
-        # Rows that would change the stored state; none means nothing to write.
-        fresh = latest_per_key(source, spec.keys)
-        cond = null_safe_condition(fresh, stored, fresh.columns)
-        changes = fresh.join(stored, cond, "left_anti")
-        if changes.isEmpty():
-            return "skip"
-        store.write_first(spec.layer, spec.name, latest_per_key(stored.unionByName(source), spec.keys))
-        return "replace"
     else:
         inc = spec.increment(stored)
         if inc is None:
             return "skip"
-    written = store.append(spec.layer, spec.name, inc, skip_empty=spec.skip_empty)
+    written = store.append(*table, inc, skip_empty=spec.skip_empty, load_id=run)
+    if not written and spec.sources:
+        store.append(*table, stored.limit(0), skip_empty=False, load_id=run)
     return "append" if written else "skip"
 
 
+def _load_current(store: TableStore, spec: TableSpec) -> str:
+    """Upsert the rows of the source that differ from the stored state."""
+    exists, changes = store.exists(spec.layer, spec.name), latest_per_key(spec.first(), spec.keys)
+    if exists:
+        stored = store.read(spec.layer, spec.name)
+        changes = changes.join(stored, null_safe_condition(changes, stored, changes.columns), "left_anti")
+        # A count older than the stored one changes nothing.
+        both = latest_per_key(stored.withColumn("_new", F.lit(False)).unionByName(changes.withColumn("_new", F.lit(True))), spec.keys)
+        changes = both.where("_new").drop("_new")
+        if changes.isEmpty():
+            return "skip"
+    store.upsert(spec.layer, spec.name, changes, spec.keys, lambda rows: latest_per_key(rows, spec.keys))
+    return "replace" if exists else "first"
+
+
 # ------------------------------------------------------------ the warehouse
 
+SALES_SOURCES = ("order_items", "store_orders", "products", "brands", "categories", "customers", "staffs", "stores")
 BRONZE_MERGE_FEEDS = ("brands", "categories", "customers", "products", "staffs", "stores")
 
 SUMMARY_ORDER = (
@@ -213,11 +236,21 @@ def warehouse_specs(
         return store.read("bronze", n)
 
     def silver_sales() -> DataFrame:
-        return W.orders_sales(*(bronze(n) for n in (
-            "order_items", "store_orders", "products", "brands", "categories", "customers", "staffs", "stores")))
+        return W.orders_sales(*(bronze(n) for n in SALES_SOURCES))
 
     def sales_increment(stored: DataFrame) -> DataFrame:
-        return watermark_append(stored, silver_sales(), "order_date")
+        """Sales dated after the latest stored one: new lines, and lines whose order has only now arrived."""
+        seen, mark = store.newest("silver", "orders_sales"), high_water_mark(stored, "order_date")
+        lookups = [bronze(n) for n in SALES_SOURCES[2:]]
+        lines = store.read("bronze", "order_items", after=seen)
+        rows = W.orders_sales(lines, watermark_filter(bronze("store_orders"), "order_date", mark), *lookups)
+        headers = watermark_filter(store.read("bronze", "store_orders", after=seen), "order_date", mark)
+        low, high = headers.agg(F.min("order_id"), F.max("order_id")).first()
+        if low is not None:
+            # Earlier lines are read only where their order ids can match.
+            earlier = store.read("bronze", "order_items", upto=seen).where(F.col("order_id").between(low, high))
+            rows = rows.unionByName(W.orders_sales(earlier, headers, *lookups))
+        return rows.where(F.col("order_date").isNotNull())
 
     def snapshot() -> DataFrame:
         return W.stocks_snapshot(stock_at(feeds["stocks"], as_of).select("store_id", "product_id", "quantity"), as_of)
@@ -227,14 +260,14 @@ def warehouse_specs(
             return None
         return snapshot()
 
-    def dim_spec(dim: W.Dimension) -> TableSpec:
-        def sales() -> DataFrame:
-            return store.read("silver", "orders_sales")
+    silver = ("silver", "orders_sales")
 
+    def dim_spec(dim: W.Dimension) -> TableSpec:
         return TableSpec(
-            dim.name, "gold", "script",
-            first=lambda: W.build_dimension(sales(), dim),
-            increment=lambda stored: W.new_dimension_members(sales(), stored, dim),
+            dim.name, "gold", "script", sources=(silver,),
+            first=lambda: W.build_dimension(store.read(*silver), dim),
+            # An id that isn't stored yet occurs in new sales only.
+            increment=lambda stored: W.new_dimension_members(store.unseen(silver, ("gold", dim.name)), stored, dim),
         )
 
     def dims() -> dict[str, DataFrame]:
@@ -246,7 +279,7 @@ def warehouse_specs(
                             store.read("gold", "dim_date"))
 
     def fact_sales_increment(stored: DataFrame) -> DataFrame:
-        sales = store.read("silver", "orders_sales")
+        sales = store.unseen(silver, ("gold", "fact_sales"))
         return fact_sales_rows(watermark_append(stored, sales, "order_date", undated_if_empty=True))
 
     def fact_stocks_rows(snap: DataFrame) -> DataFrame:
@@ -255,19 +288,20 @@ def warehouse_specs(
 
     def fact_stocks_increment(stored: DataFrame) -> DataFrame:
         mark = W.fact_stock_mark(stored, store.read("gold", "dim_date"))
-        return fact_stocks_rows(watermark_filter(store.read("silver", "stocks_snapshot"), "dt_stock", mark))
+        return fact_stocks_rows(watermark_filter(store.unseen(("silver", "stocks_snapshot"), ("gold", "fact_stocks")), "dt_stock", mark))
 
     start, end = calendar_range
     return [
         *bronze_specs(feeds),
-        TableSpec("orders_sales", "silver", "script", first=silver_sales, increment=sales_increment),
+        TableSpec("orders_sales", "silver", "script", sources=(("bronze", "order_items"), ("bronze", "store_orders")),
+                  first=silver_sales, increment=sales_increment),
         TableSpec("stocks_snapshot", "silver", "snapshot", first=snapshot, increment=snapshot_increment),
         *(dim_spec(d) for d in W.MEMBER_DIMENSIONS),
         TableSpec("dim_date", "gold", "static", first=lambda: W.dim_date(spark, start, end)),
-        TableSpec("fact_sales", "gold", "script",
+        TableSpec("fact_sales", "gold", "script", sources=(silver,),
                   first=lambda: fact_sales_rows(store.read("silver", "orders_sales")),
                   increment=fact_sales_increment),
-        TableSpec("fact_stocks", "gold", "script",
+        TableSpec("fact_stocks", "gold", "script", sources=(("silver", "stocks_snapshot"),),
                   first=lambda: fact_stocks_rows(store.read("silver", "stocks_snapshot")),
                   increment=fact_stocks_increment),
     ]
@@ -294,9 +328,9 @@ def run_warehouse(
     specs = warehouse_specs(spark, feeds, store, as_of, calendar_range)
     for spec in specs:
         validate_spec(spec)
-    outcome = {}
+    outcome, run = {}, store.next_load()
     for spec in specs:
-        outcome[f"{spec.layer}.{spec.name}"] = load_table(store, spec)
+        outcome[f"{spec.layer}.{spec.name}"] = load_table(store, spec, run=run)
         if spec.layer == "bronze" and outcome[f"{spec.layer}.{spec.name}"] == "first":
             check_declared_schema(store, spec.name)
     return outcome

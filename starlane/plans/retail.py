@@ -387,7 +387,7 @@ def fact_stocks_incremental(
     append_snapshot(store, stocks, as_of1)
     first = W.fact_stocks(store.read("silver", "stocks_snapshot"), t["dim_products"], t["dim_stores"], t["dim_date"])
     store.write_first("gold", "fact_stocks", first)
-    before = {ld.load_id for ld in store.loads("gold", "fact_stocks")}
+    before = store.loads("gold", "fact_stocks")
     for _ in range(2):  # the second pass is a rerun and must append nothing
         append_snapshot(store, stocks, as_of2)
         stored = store.read("gold", "fact_stocks")
@@ -398,7 +398,7 @@ def fact_stocks_incremental(
         inc = W.fact_stocks(snap, t["dim_products"], t["dim_stores"], t["dim_date"])
         store.append("gold", "fact_stocks", inc)
     return store.read("gold", "fact_stocks", with_load_id=True).where(
-        ~F.col("_load_id").isin(list(before))
+        ~F.col("_load_id").isin(before)
     ).drop("_load_id")
 
 

@@ -1,153 +1,106 @@
-"""Warehouse tables stored as plain Parquet folders, one folder per load.
+"""Warehouse tables as plain Parquet folders, cut into slices that Spark replaces whole.
 
-Layout of a table ``<root>/<layer>/<name>``::
+A table ``<root>/<layer>/<name>`` is partitioned by one column:
 
-    gen=<g>/_load_id=<n>/run=<number>-<token>/part-*.parquet   (+ _committed)
+* ``_load``, the number of the load that brought a row, for tables that grow by appending;
+* ``_bucket``, a hash of the key, for tables that hold the current state of each key;
+* any column of the caller's, such as a month, for tables reloaded by it.
 
-* Every load writes a fresh ``run=`` folder and never overwrites or deletes
-  anything, so a retried or restarted job cannot damage stored rows.
-* A load counts once the marker ``_committed`` follows its files in its folder. Readers ignore folders without it, so a write that stopped half-way
-  is invisible: it neither shows rows nor moves a high-water mark or key.
-  When one load id has several committed runs (a load repeated after a stop
-  between its commit and the next step), the first committed run wins.
-* ``gen`` changes when a forced first load replaces the table; readers see
-  only the newest generation that has a committed load 0.
+Every write uses Spark's dynamic partition overwrite: rows go to a hidden staging folder first and
+take the place of the slices they belong to when the job commits. A write that stopped before
+leaves the table as it was, and one that is repeated replaces itself. One writer per table is
+assumed; this is not a transactional table format.
 
-This is not a transactional table format: it assumes one writer per table.
-Appends are checked against the stored schema; ``schema_mode='merge'`` widens
-the table with new nullable columns (and leaves a ``_widened`` marker so
-readers merge file schemas) and ``'overwrite'`` replaces it.
+Load numbers grow across all tables of a store, so a table's newest one tells how far it has read
+its sources: what they loaded later is new to it (``unseen``).
 """
 
 from __future__ import annotations
 
-import re
-import uuid
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_GEN = re.compile(r"^gen=(\d+)$")
-_LOAD = re.compile(r"^_load_id=(\d+)$")
+LOAD, BUCKET = "_load", "_bucket"
+Table = tuple[str, str]             # layer and name
 
 
 class SchemaMismatchError(ValueError):
     """An append whose columns or types differ from the stored table."""
 
 
-@dataclass(frozen=True)
-class Load:
-    load_id: int
-    path: str
-
-
-class _FileSystem:
-    """Thin access to the Hadoop file system of a path (local, HDFS, object stores)."""
-
-    def __init__(self, spark: SparkSession):
-        self._jvm = spark._jvm
-        self._conf = spark._jsc.hadoopConfiguration()
-
-    def _fs(self, path: str):
-        p = self._jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self._conf), p
-
-    def exists(self, path: str) -> bool:
-        fs, p = self._fs(path)
-        return bool(fs.exists(p))
-
-    def touch(self, path: str) -> None:
-        fs, p = self._fs(path)
-        fs.create(p, True).close()
-
-    def remove(self, path: str) -> None:
-        fs, p = self._fs(path)
-        fs.delete(p, True)
-
-    def list_dirs(self, path: str) -> list[str]:
-        fs, p = self._fs(path)
-        if not fs.exists(p):
-            return []
-        return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
-
-
-def _schema_of(df: DataFrame) -> list[tuple[str, T.DataType]]:
-    return [(f.name, f.dataType) for f in df.schema.fields]
+def _names(fields: T.StructType) -> list[tuple[str, T.DataType]]:
+    return [(f.name, f.dataType) for f in fields.fields]
 
 
 class TableStore:
     """Bronze, silver and gold tables below one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 32):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._fs = _FileSystem(spark)
-        self._written: set[str] = set()     # what this object has written itself
+        self.buckets = buckets          # of tables that hold current states; fixed once they are stored
 
-    # ------------------------------------------------------------ layout
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def _generations(self, layer: str, name: str) -> list[int]:
-        gens = []
-        for d in self._fs.list_dirs(self.path(layer, name)):
-            m = _GEN.match(d)
-            if m:
-                gens.append(int(m.group(1)))
-        return sorted(gens)
-
-    def _committed_runs(self, gen_dir: str, load_id: int) -> list[str]:
-        load_dir = f"{gen_dir}/_load_id={load_id}"
-        runs = [d for d in self._fs.list_dirs(load_dir) if d.startswith("run=")]
-        return [f"{load_dir}/{r}" for r in runs if self._fs.exists(f"{load_dir}/{r}/_committed")]
-
-    def _current_generation(self, layer: str, name: str) -> int | None:
-        for g in reversed(self._generations(layer, name)):
-            if self._committed_runs(f"{self.path(layer, name)}/gen={g}", 0):
-                return g
-        return None
-
-    def loads(self, layer: str, name: str) -> list[Load]:
-        """Committed loads of the current generation, in load order."""
-        g = self._current_generation(layer, name)
-        if g is None:
-            return []
-        gen_dir = f"{self.path(layer, name)}/gen={g}"
-        out = []
-        for d in self._fs.list_dirs(gen_dir):
-            m = _LOAD.match(d)
-            if not m:
-                continue
-            runs = self._committed_runs(gen_dir, int(m.group(1)))
-            if runs:
-                out.append(Load(int(m.group(1)), runs[0]))
-        return sorted(out, key=lambda ld: ld.load_id)
+    def _list(self, path: str) -> list[str]:
+        """Names in a folder of any file system that Spark reaches; none if it doesn't exist."""
+        p = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
 
+    def _slices(self, layer: str, name: str) -> list[str]:
+        return [d for d in self._list(self.path(layer, name)) if "=" in d and not d.startswith(".")]
+
+    # -------------------------------------------------------------- loads
     def exists(self, layer: str, name: str) -> bool:
-        """True when the table has a committed first load."""
-        return self._current_generation(layer, name) is not None
-
-    # -------------------------------------------------------------- read
-    def read(self, layer: str, name: str, with_load_id: bool = False, newest_only: bool = False) -> DataFrame:
-        """The table's rows across its committed loads, or of the newest; ``_load_id`` on request."""
-        loads = self.loads(layer, name)[-1 if newest_only else 0 :]
-        if not loads:
+        return bool(self._slices(layer, name))
+
+    def loads(self, layer: str, name: str) -> list[int]:
+        """Numbers of the table's loads, in order."""
+        return sorted(int(d.removeprefix(f"{LOAD}=")) for d in self._slices(layer, name) if d.startswith(f"{LOAD}="))
+
+    def newest(self, layer: str, name: str) -> int:
+        return max(self.loads(layer, name), default=-1)
+
+    def next_load(self) -> int:
+        """A number greater than that of every load in the store."""
+        tables = [(layer, name) for layer in self._list(self.root) for name in self._list(f"{self.root}/{layer}")]
+        return 1 + max((self.newest(*t) for t in tables), default=-1)
+
+    # --------------------------------------------------------------- read
+    def read(self, layer: str, name: str, with_load_id: bool = False, after: int | None = None, upto: int | None = None) -> DataFrame:
+        """The table's rows, of the loads after one and up to another if given; ``_load_id`` on request."""
+        df = self.read_slices(layer, name)
+        if after is not None:
+            df = df.where(F.col(LOAD) > after)
+        if upto is not None:
+            df = df.where(F.col(LOAD) <= upto)
+        by = df.columns[-1]
+        return df.withColumnRenamed(by, "_load_id") if with_load_id else df.drop(by)
+
+    def read_slices(self, layer: str, name: str) -> DataFrame:
+        """The table's rows with the column it is sliced by, which comes last."""
+        slices = self._slices(layer, name)
+        if not slices:
             raise FileNotFoundError(f"table {layer}.{name} has no committed load")
-        # Footers are merged only for a table widened by a schema-merging append;
-        # merging is a Spark job of its own, so plain tables skip it.
-        widened = self._fs.exists(f"{self.path(layer, name)}/_widened")
-        df = self.spark.read.option("mergeSchema", str(widened).lower()).parquet(*[ld.path for ld in loads])
-        if with_load_id:
-            load_id = F.regexp_extract(F.col("_metadata.file_path"), r"_load_id=(\d+)", 1)
-            df = df.withColumn("_load_id", load_id.cast("long"))
-        return df
+        by = slices[0].split("=")[0]
+        newest = f"{LOAD}={self.newest(layer, name)}" if by == LOAD else slices[-1]
+        # Loads only ever add columns, so the newest one has them all; earlier rows read as NULL.
+        schema = self.spark.read.parquet(f"{self.path(layer, name)}/{newest}").schema
+        return self.spark.read.schema(schema.add(by, "long" if by in (LOAD, BUCKET) else "string")).parquet(self.path(layer, name))
+
+    def unseen(self, source: Table, reader: Table) -> DataFrame:
+        """Rows of ``source`` from loads after the newest one of ``reader``; Spark reads only their files."""
+        return self.read(*source, after=self.newest(*reader))
 
     def row_count(self, layer: str, name: str) -> int:
         return self.read(layer, name).count()
 
-    def row_counts(self, tables: list[tuple[str, str]]) -> list[int]:
+    def row_counts(self, tables: list[Table]) -> list[int]:
         """Row counts of several tables, computed in one Spark job."""
         parts = [
             self.read(layer, name).agg(F.lit(i).alias("_i"), F.count(F.lit(1)).alias("_n"))
@@ -162,43 +115,36 @@ class TableStore:
     def schema(self, layer: str, name: str) -> T.StructType:
         return self.read(layer, name).schema
 
-    # ------------------------------------------------------------- write
-    def _write(self, df: DataFrame, gen_dir: str, load_id: int) -> str:
-        load_dir = f"{gen_dir}/_load_id={load_id}"
-        number = len(self._fs.list_dirs(load_dir))      # runs sort in the order in which they began
-        target = f"{load_dir}/run={number:06d}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(target)
-        self._fs.touch(f"{target}/_committed")
-        self._written.add(target)
-        return target
-
-    def write_load(self, layer: str, name: str, df: DataFrame, load_id: int) -> None:
-        """Write ``df`` as load ``load_id``, creating the table if needed.
-
-        Idempotent per load id: if the load is written again (a streaming
-        micro-batch replayed after a failure), readers keep the first
-        committed copy. Load 0 of a new table starts generation 0.
+    # -------------------------------------------------------------- write
+    def replace(self, layer: str, name: str, df: DataFrame, by: str, values: Sequence, keep_empty: bool = True) -> bool:
+        """Let the slices ``values`` of column ``by`` hold exactly the rows of ``df``; True if it has any.
+
+        All slices with rows change in one commit, and ``df`` may read the table itself. A slice
+        without rows becomes empty, or isn't made at all without ``keep_empty``.
+        """
+        path = self.path(layer, name)
+        before = {v: self._list(f"{path}/{by}={v}") for v in values}
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)
+        empty = [v for v in values if self._list(f"{path}/{by}={v}") == before[v]]
+        for v in empty:
+            if before[v] or keep_empty:
+                self.spark.createDataFrame([], df.drop(by).schema).write.mode("overwrite").parquet(f"{path}/{by}={v}")
+        return len(empty) < len(values)
+
+    def write_load(self, layer: str, name: str, df: DataFrame, load_id: int, keep_empty: bool | None = None) -> bool:
+        """Write ``df`` as load ``load_id``; a load that is written again replaces itself.
+
+        An empty load is kept only if the table has no other, unless ``keep_empty`` says otherwise.
         """
-        g = self._current_generation(layer, name)
-        if g is None:
-            gens = self._generations(layer, name)
-            g = (max(gens) + 1) if gens else 0
-        if load_id != 0 and self._current_generation(layer, name) is None:
-            # A table's first committed load must be load 0 for readers to find it.
-            self._write(df.limit(0), f"{self.path(layer, name)}/gen={g}", 0)
-        self._write(df, f"{self.path(layer, name)}/gen={g}", load_id)
-
-    def remove_load(self, layer: str, name: str, load_id: int) -> None:
-        """Remove a replaced load that this object wrote; the first load and others' loads stay."""
-        for load in self.loads(layer, name):
-            if load.load_id == load_id != 0 and load.path in self._written:
-                self._fs.remove(load.path)
-
-    def write_first(self, layer: str, name: str, df: DataFrame) -> None:
-        """First load: the table becomes exactly ``df`` (a new generation if it existed)."""
-        gens = self._generations(layer, name)
-        g = (max(gens) + 1) if gens else 0
-        self._write(df, f"{self.path(layer, name)}/gen={g}", 0)
+        keep_empty = not self.exists(layer, name) if keep_empty is None else keep_empty
+        return self.replace(layer, name, df.withColumn(LOAD, F.lit(load_id).cast("long")), LOAD, [load_id], keep_empty)
+
+    def write_first(self, layer: str, name: str, df: DataFrame, load_id: int = 0) -> None:
+        """The table becomes exactly ``df``. If this stops part-way, later loads may stay: run it again."""
+        others = [n for n in self.loads(layer, name) if n != load_id]
+        self.write_load(layer, name, df, load_id, keep_empty=True)
+        for n in others:
+            self.write_load(layer, name, df.limit(0), n, keep_empty=True)
 
     def append(
         self,
@@ -207,8 +153,9 @@ class TableStore:
         df: DataFrame,
         skip_empty: bool = True,
         schema_mode: str | None = None,
+        load_id: int | None = None,
     ) -> bool:
-        """Append ``df`` as the next load; returns False when nothing was written.
+        """Append ``df`` as a new load; returns False when it has no rows and nothing was written.
 
         The stored schema must match exactly unless ``schema_mode`` is
         ``'merge'`` (new columns are added; stored rows read them as NULL) or
@@ -220,25 +167,35 @@ class TableStore:
             self.write_first(layer, name, df)
             return True
         stored = self.schema(layer, name)
-        if _schema_of(df) != [(f.name, f.dataType) for f in stored.fields]:
+        if _names(df.schema) != _names(stored):
             if schema_mode != "merge":
                 raise SchemaMismatchError(
                     f"append to {layer}.{name}: {df.schema.simpleString()} != {stored.simpleString()}"
                 )
-            stored_types = {f.name: f.dataType for f in stored.fields}
-            for f in df.schema.fields:
-                if f.name in stored_types and stored_types[f.name] != f.dataType:
-                    raise SchemaMismatchError(f"column {f.name} changes type in {layer}.{name}")
-            self._fs.touch(f"{self.path(layer, name)}/_widened")
-        batch = df.persist() if skip_empty else df
+            stored_types = dict(_names(stored))
+            for column, kind in _names(df.schema):
+                if stored_types.get(column, kind) != kind:
+                    raise SchemaMismatchError(f"column {column} changes type in {layer}.{name}")
+            df = self.spark.createDataFrame([], stored).unionByName(df, allowMissingColumns=True)
+        load_id = self.newest(layer, name) + 1 if load_id is None else load_id
+        return self.write_load(layer, name, df, load_id, keep_empty=not skip_empty) or not skip_empty
+
+    def upsert(self, layer: str, name: str, rows: DataFrame, keys: Sequence[str], current: Callable[[DataFrame], DataFrame]) -> None:
+        """Merge ``rows`` into a table of current states, rewriting only the buckets that they fall into.
+
+        ``current`` picks the rows that stand from stored and new ones together. Applying the
+        same rows again must change nothing, so that a stopped load can be repeated.
+        """
+        bucket = F.pmod(F.hash(*keys), F.lit(self.buckets)).cast("long")
+        rows = rows.withColumn(BUCKET, bucket).persist()
         try:
-            if skip_empty and batch.isEmpty():
-                return False
-            g = self._current_generation(layer, name)
-            loads = self.loads(layer, name)
-            next_id = (loads[-1].load_id + 1) if loads else 0
-            self._write(batch, f"{self.path(layer, name)}/gen={g}", next_id)
+            touched = sorted(r[0] for r in rows.select(BUCKET).distinct().collect())    # as many as there are buckets
+            known = rows
+            if self.exists(layer, name):
+                known = self.read_slices(layer, name).where(F.col(BUCKET).isin(touched)).unionByName(rows)
+            elif not touched:
+                touched = [0]
+            if touched:
+                self.replace(layer, name, current(known).repartition(BUCKET), BUCKET, touched)
         finally:
-            if skip_empty:
-                batch.unpersist()
-        return True
+            rows.unpersist()

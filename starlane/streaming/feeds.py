@@ -3,10 +3,9 @@
 Feeds arrive as Parquet files in a landing folder; each job reads the folder
 as a stream with the feed's declared schema and writes through
 ``foreachBatch`` into a :class:`~starlane.sources.tables.TableStore` table,
-one load per micro-batch id. Replaying a batch after a failure writes the
-same load id again and readers keep the first committed copy, and the
-stream's checkpoint records which files were consumed, so a restart neither
-loses nor repeats rows.
+one load per micro-batch id or an upsert. A batch that is replayed after a
+failure replaces its own load or changes nothing, and the stream's checkpoint
+records which files were consumed, so a restart neither loses nor repeats rows.
 """
 
 from __future__ import annotations
@@ -47,10 +46,7 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> StreamingQuery:
 
 def _earlier(store: TableStore, layer: str, name: str, batch_id: int) -> DataFrame | None:
     """Rows of the loads written by micro-batches before ``batch_id``."""
-    if not store.exists(layer, name):
-        return None
-    df = store.read(layer, name, with_load_id=True)
-    return df.where(F.col("_load_id") < batch_id).drop("_load_id")
+    return store.read(layer, name, upto=batch_id - 1) if store.exists(layer, name) else None
 
 
 # ------------------------------------------------------- order-line dedup
@@ -102,11 +98,12 @@ def dedup_order_lines(
 
 def _latest_counts(df: DataFrame) -> DataFrame:
     """Latest count per store and product; ties at one instant: smallest quantity, NULL last."""
+    df = df.dropDuplicates()
     keyed = df.where(F.col("store_id").isNotNull() & F.col("product_id").isNotNull())
     best = latest_one_per_key(
-        keyed.dropDuplicates(), list(STOCK_KEY), [F.col("landed_at").desc(), F.asc_nulls_last("quantity")]
+        keyed, list(STOCK_KEY), [F.col("landed_at").desc(), F.asc_nulls_last("quantity")]
     )
-    # Rows with a NULL key part match nothing and are all kept.
+    # Rows with a NULL key part match nothing: all different ones are kept.
     return best.unionByName(df.where(F.col("store_id").isNull() | F.col("product_id").isNull()))
 
 
@@ -115,31 +112,16 @@ def upsert_stock_levels(
 ) -> DataFrame:
     """Stream stock counts into a current-stock table, later counts replacing earlier ones.
 
-    Every micro-batch writes the table anew, merged with its own counts, as
-    the load of its batch id; the newest load is the current table, whatever
-    order the counts arrived in. A batch that is replayed after its load was
-    committed changes nothing. Loads that this run has replaced are removed,
-    but for the one before the newest, which readers may still have open.
+    The table is kept in hash buckets of its key, and a micro-batch rewrites only the buckets
+    that its counts fall into: what is written follows the batch, not the table. Counts may arrive
+    in any order, and a batch that is replayed changes nothing.
     """
-    written: list[int] = []
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stored = [ld.load_id for ld in store.loads("bronze", "stock_levels")]
-        if batch_id in stored:
-            return
-        counts = batch if not stored else current_stock_levels(store).unionByName(batch)
-        store.write_load("bronze", "stock_levels", _latest_counts(counts), batch_id)
-        written.append(batch_id)
-        while len(written) > 2:
-            store.remove_load("bronze", "stock_levels", written.pop(0))
+        store.upsert("bronze", "stock_levels", batch, STOCK_KEY, _latest_counts)
 
     _run(read_feed_stream(spark, landing, "stocks", max_files_per_trigger), handle, checkpoint)
-    return current_stock_levels(store)
-
-
-def current_stock_levels(store: TableStore) -> DataFrame:
-    """The current-stock table: one row per store and product."""
-    return store.read("bronze", "stock_levels", newest_only=True)
+    return store.read("bronze", "stock_levels")
 
 
 # --------------------------------------------------- landed lines per day

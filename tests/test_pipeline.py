@@ -80,6 +80,34 @@ def test_rerun_writes_nothing_and_restart_finishes(spark, feeds):
     assert P.warehouse_summary(spark, stopped).collect() == before
 
 
+def test_increments_read_only_new_loads(spark, feeds):
+    """After a run with new orders, dimensions and facts scan that run's sales only and equal a full build."""
+    store = TableStore(spark, tempfile.mkdtemp())
+    early = {n: df.where(F.col("landed_at") < F.lit(at(3, 0))) if "landed_at" in df.columns else df for n, df in feeds.items()}
+    P.run_warehouse(spark, early, store, dt.date(2023, 3, 3))
+    assert store.newest("silver", "orders_sales") == 0
+    P.run_warehouse(spark, feeds, store, dt.date(2023, 3, 3))
+    new = store.unseen(("silver", "orders_sales"), ("silver", "stocks_snapshot"))      # stored by the first run only
+    assert sorted(r.order_id for r in new.collect()) == [1002, 1002]
+    scan = new._jdf.queryExecution().executedPlan().toString()
+    assert "(_load" in scan.split("PartitionFilters:")[1].split("]")[0]     # other loads' files aren't opened
+    # Stores had no new member: an empty load notes that the sales were read.
+    assert store.newest("gold", "dim_stores") == 1 and store.row_count("gold", "dim_stores") == 1
+    full = TableStore(spark, tempfile.mkdtemp())
+    P.run_warehouse(spark, feeds, full, dt.date(2023, 3, 3))
+    assert _natural_fact(store) == _natural_fact(full)
+
+
+def test_a_line_that_landed_before_its_order_is_sold_once(spark, feeds):
+    store = TableStore(spark, tempfile.mkdtemp())
+    late = dict(feeds, store_orders=feeds["store_orders"].where("order_id < 1002"))
+    P.run_warehouse(spark, late, store, dt.date(2023, 3, 3))
+    for _ in range(2):
+        P.run_warehouse(spark, feeds, store, dt.date(2023, 3, 3))
+        dated = store.read("silver", "orders_sales").where("order_date is not null")
+        assert sorted(r.order_id for r in dated.collect()) == [1000, 1001, 1001, 1002, 1002]
+
+
 def test_invalid_spec_is_refused_before_any_write(spark, feeds):
     store = TableStore(spark, tempfile.mkdtemp())
     with pytest.raises(P.SpecError):

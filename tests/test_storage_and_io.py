@@ -47,18 +47,40 @@ def test_append_checks_schema_and_skips_empty_batches(spark):
     assert sorted(tuple(r) for r in store.read("bronze", "t").collect()) == [(1, "a", None), (2, "b", "x")]
 
 
-def test_a_write_without_commit_marker_is_invisible(spark):
+def test_a_stopped_write_is_invisible(spark):
     store = TableStore(spark, scratch())
     store.write_first("silver", "t", spark.createDataFrame([(1,)], "id long"))
-    # A load whose writer stopped before committing.
-    spark.createDataFrame([(2,)], "id long").write.option(
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
-    ).parquet(f"{store.path('silver', 't')}/gen=0/_load_id=1/run=rhalf")
+    # What Spark leaves of a load whose writer stopped before its commit.
+    spark.createDataFrame([(2,)], "id long").write.parquet(f"{store.path('silver', 't')}/.spark-staging-x/_load=1")
     assert [r.id for r in store.read("silver", "t").collect()] == [1]
     store.append("silver", "t", spark.createDataFrame([(3,)], "id long"))
     assert sorted(r.id for r in store.read("silver", "t").collect()) == [1, 3]
 
 
+def test_a_slice_is_replaced_by_rows_read_from_it(spark):
+    store = TableStore(spark, scratch())
+    rows = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "part string, id long")
+    store.replace("gold", "t", rows, "part", ["a", "b", "c"])
+    files = {p: os.listdir(f"{store.path('gold', 't')}/part={p}") for p in "abc"}
+    new = store.read_slices("gold", "t").where("part = 'b'").selectExpr("id * 10 as id", "part")
+    store.replace("gold", "t", new, "part", ["b", "c"])     # c has no rows any more
+    assert sorted(r.id for r in store.read("gold", "t").collect()) == [1, 20]
+    assert os.listdir(f"{store.path('gold', 't')}/part=a") == files["a"]
+
+
+def test_an_upsert_rewrites_only_its_buckets(spark):
+    store = TableStore(spark, scratch(), buckets=16)
+    largest = lambda rows: rows.groupBy("id", "_bucket").agg(F.max("v").alias("v")).select("id", "v", "_bucket")
+    store.upsert("silver", "t", spark.range(500).selectExpr("id", "0L as v"), ["id"], largest)
+    before = {d: os.listdir(f"{store.path('silver', 't')}/{d}") for d in os.listdir(store.path("silver", "t")) if "=" in d}
+    for _ in range(2):      # a repeated load changes nothing
+        store.upsert("silver", "t", spark.createDataFrame([(7, 5), (8, -1), (900, 1)], "id long, v long"), ["id"], largest)
+        got = {r.id: r.v for r in store.read("silver", "t").collect()}
+        assert got == {**dict.fromkeys(range(500), 0), 7: 5, 900: 1}
+    changed = [d for d in before if os.listdir(f"{store.path('silver', 't')}/{d}") != before[d]]
+    assert len(before) == 16 and 1 <= len(changed) <= 3
+
+
 def test_forced_first_load_replaces_the_table(spark):
     store = TableStore(spark, scratch())
     store.write_first("bronze", "t", spark.createDataFrame([(1,), (1,)], "id long"))
@@ -164,11 +186,11 @@ def test_stock_counts_up_to_noon(spark):
     assert [tuple(r)[:3] for r in bronze_stocks_upsert(spark, root, at(12)).collect()] == [(1, 1, 7)]
 
 
-def test_the_first_run_of_a_load_wins(spark):
+def test_a_repeated_load_replaces_itself(spark):
     store = TableStore(spark, scratch())
-    for value in range(8):
+    for value in range(3):
         store.write_load("bronze", "t", spark.createDataFrame([(value,)], "id long"), 0)
-    assert [r.id for r in store.read("bronze", "t").collect()] == [0]
+    assert [r.id for r in store.read("bronze", "t").collect()] == [2]
 
 
 def test_landing_folder_and_headers(spark):
