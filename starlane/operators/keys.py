@@ -10,8 +10,9 @@ exact count of the ranges before it. Only the cut points and per-range counts
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlane.session import reliable_checkpoint
@@ -62,3 +63,20 @@ def dense_keys(
         (F.lit(start - 1) + F.col("_offset") + F.row_number().over(within)).cast("long"),
     )
     return numbered.drop("_range", "_offset")
+
+
+def dense_keys_by(rows: DataFrame, order: Sequence[Column], key_name: str) -> DataFrame:
+    """Number ``rows`` 1, 2, ... in the order of several columns, in parallel.
+
+    The rows are sorted into ranges, one per task, and stored; each row's key is its place in its
+    range plus the rows of the ranges before. Rows that share the first column, however many, can
+    lie in several ranges. The order should leave no ties.
+    """
+    placed = reliable_checkpoint(rows.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()))
+    part = F.shiftright("_at", 33)
+    counts = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    # One row per range.
+    offsets = counts.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_before"))
+    numbered = placed.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+    place = F.col("_at").bitwiseAND((1 << 33) - 1)
+    return numbered.withColumn(key_name, F.col("_before") + place + 1).drop("_part", "_before", "_at")
