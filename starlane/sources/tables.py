@@ -46,14 +46,15 @@ class TableStore:
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def _list(self, path: str) -> list[str]:
-        """Names in a folder of any file system that Spark reaches; none if it doesn't exist."""
-        p = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+    def _list(self, pattern: str) -> list[str]:
+        """Paths that match a pattern, on any file system that Spark reaches."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        path = hadoop.Path(pattern)
+        found = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path)
+        return sorted(status.getPath().toString() for status in found or ())
 
     def _slices(self, layer: str, name: str) -> list[str]:
-        return [d for d in self._list(self.path(layer, name)) if "=" in d and not d.startswith(".")]
+        return [p.rsplit("/", 1)[1] for p in self._list(f"{self.path(layer, name)}/[^.]*=*")]
 
     # -------------------------------------------------------------- loads
     def exists(self, layer: str, name: str) -> bool:
@@ -68,8 +69,7 @@ class TableStore:
 
     def next_load(self) -> int:
         """A number greater than that of every load in the store."""
-        tables = [(layer, name) for layer in self._list(self.root) for name in self._list(f"{self.root}/{layer}")]
-        return 1 + max((self.newest(*t) for t in tables), default=-1)
+        return 1 + max((int(p.rsplit("=", 1)[1]) for p in self._list(f"{self.root}/*/*/{LOAD}=*")), default=-1)
 
     # --------------------------------------------------------------- read
     def read(self, layer: str, name: str, with_load_id: bool = False, after: int | None = None, upto: int | None = None) -> DataFrame:
@@ -123,9 +123,9 @@ class TableStore:
         without rows becomes empty, or isn't made at all without ``keep_empty``.
         """
         path = self.path(layer, name)
-        before = {v: self._list(f"{path}/{by}={v}") for v in values}
+        before = {v: self._list(f"{path}/{by}={v}/*") for v in values}
         df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)
-        empty = [v for v in values if self._list(f"{path}/{by}={v}") == before[v]]
+        empty = [v for v in values if self._list(f"{path}/{by}={v}/*") == before[v]]
         for v in empty:
             if before[v] or keep_empty:
                 self.spark.createDataFrame([], df.drop(by).schema).write.mode("overwrite").parquet(f"{path}/{by}={v}")
