@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from starlane.functions.columns import net_amount, utc_date, utc_instant
 from starlane.operators.latest import latest_per_key
 from starlane.operators.layout import range_bucket
+from starlane.operators.merges import watermark_filter
 from starlane.plans import warehouse as W
 from starlane.plans.pipeline import (
     TableSpec,
@@ -29,7 +30,7 @@ from starlane.plans.pipeline import (
 from starlane.plans.sales import DEFAULT_STOCK_DATE, SALES_LINES_SQL, reconcile_months, sales_lines, stock_at
 from starlane.session import new_work_folder
 from starlane.sources.feeds import FEED_NAMES, read_feeds, read_table
-from starlane.sources.tables import TableStore
+from starlane.sources.tables import LOAD, TableStore
 
 SALES_FEEDS = ("order_items", "store_orders", "products", "brands", "categories", "customers", "staffs", "stores")
 
@@ -167,6 +168,11 @@ BRONZE_FIRST_LOAD_SQL = " UNION ALL ".join(
 )
 
 
+FACT_STOCKS_MONTH_ENDS_SQL = FACT_STOCKS_SQL.replace(STOCKS_SNAPSHOT_SQL, STOCKS_SNAPSHOT_MONTH_ENDS_SQL)
+
+ORDER_PERIOD = (dt.date(2021, 1, 1), dt.date(2023, 12, 31))
+
+
 # --------------------------------------------------------------------- jobs
 
 def new_store(spark: SparkSession, purpose: str) -> TableStore:
@@ -346,29 +352,54 @@ def snapshots_for_dates(stocks: DataFrame, dates: list[dt.date]) -> DataFrame:
     return spans.select("store_id", "product_id", "quantity", F.explode(covered).alias("dt_stock"))
 
 
+def append_each(store: TableStore, layer: str, name: str, rows: DataFrame, column: str, values: list) -> None:
+    """Append one load per value of ``column``, numbered in the order of ``values``, all in one pass."""
+    first = store.next_load()
+    number = F.array_position(F.array(*(F.lit(v) for v in values)), F.col(column)) + (first - 1)
+    store.replace(layer, name, rows.withColumn(LOAD, number.cast("long")), LOAD, range(first, first + len(values)))
+
+
 def append_missing_snapshots(store: TableStore, stocks: DataFrame, dates: list[dt.date]) -> list[dt.date]:
-    """Append the snapshots of those ``dates`` that aren't stored yet, in one pass; returns them."""
+    """Append the snapshots of those ``dates`` that aren't stored yet, a load each; returns them."""
     exists = store.exists("silver", "stocks_snapshot")
     # One row per snapshot date reaches the driver.
     known = {r[0] for r in store.read("silver", "stocks_snapshot").select("dt_stock").distinct().collect()} if exists else set()
     missing = sorted(set(dates) - known)
     if missing:
-        snaps = snapshots_for_dates(stocks, missing)
-        if exists:
-            store.append("silver", "stocks_snapshot", snaps)
-        else:
-            store.write_first("silver", "stocks_snapshot", snaps)
+        append_each(store, "silver", "stocks_snapshot", snapshots_for_dates(stocks, missing), "dt_stock", missing)
     return missing
 
 
+def append_stock_facts(store: TableStore, dims: dict[str, DataFrame]) -> list[dt.date]:
+    """Append the snapshots dated after the stock fact's latest date, a load each; returns their dates."""
+    snaps = store.read("silver", "stocks_snapshot")
+    if store.exists("gold", "fact_stocks"):
+        mark = W.fact_stock_mark(store.read("gold", "fact_stocks"), dims["dim_date"])
+        snaps = watermark_filter(snaps, "dt_stock", mark)
+    # One row per snapshot date reaches the driver.
+    dated = dims["dim_date"].join(snaps.select(F.col("dt_stock").alias("date")).distinct(), "date")
+    keys = {r["date"]: r["date_sk"] for r in dated.select("date", "date_sk").orderBy("date").collect()}
+    if keys:
+        rows = W.fact_stocks(snaps, dims["dim_products"], dims["dim_stores"], dims["dim_date"])
+        append_each(store, "gold", "fact_stocks", rows, "date_sk", list(keys.values()))
+    return list(keys)
+
+
 def stocks_snapshot_month_ends(spark: SparkSession, root: str) -> DataFrame:
     """Backfill of the stock snapshot for every month end of 2021-2023 that isn't stored yet."""
-    dates = month_ends(dt.date(2021, 1, 1), dt.date(2023, 12, 31))
     store = new_store(spark, "snapshot-backfill")
-    append_missing_snapshots(store, read_table(spark, root, "stocks"), dates)
+    append_missing_snapshots(store, read_table(spark, root, "stocks"), month_ends(*ORDER_PERIOD))
     return store.read("silver", "stocks_snapshot")
 
 
+def fact_stocks_month_ends(spark: SparkSession, root: str) -> DataFrame:
+    """Gold stock fact with history: every month end of 2021-2023, a load for each."""
+    store, dims = stock_dimensions(spark, root, "stock-history")
+    append_missing_snapshots(store, read_table(spark, root, "stocks"), month_ends(*ORDER_PERIOD))
+    append_stock_facts(store, dims)
+    return store.read("gold", "fact_stocks")
+
+
 def fact_stocks(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_STOCK_DATE) -> DataFrame:
     """Gold stock fact for the snapshot of ``as_of``, keyed on the stored dimensions."""
     store, t = stock_dimensions(spark, root, "fact-stocks")

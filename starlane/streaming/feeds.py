@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starlane.functions.columns import net_amount, utc_date
+from starlane.operators.joins import anti_join_null_safe
 from starlane.operators.latest import latest_one_per_key
 from starlane.sources.feeds import FEED_KEYS, FEED_SCHEMAS
 from starlane.sources.tables import TableStore
@@ -59,38 +60,43 @@ def _arrival_order() -> Column:
     return F.struct(*parts)
 
 
+def _near(lines: DataFrame, column: str, ranges: int = 50) -> Column:
+    """A filter for the values of ``column`` in ``lines``, as some ranges that Parquet can skip files by."""
+    low, high = lines.agg(F.min(column), F.max(column)).first()
+    found = F.col(column).isNull()
+    if low is not None:
+        width = (high - low) // ranges + 1
+        parts = lines.where(F.col(column).isNotNull()).groupBy(F.expr(f"({column} - {low}) div {width}")).agg(F.min(column).alias("a"), F.max(column).alias("b"))
+        for r in parts.collect():       # at most one per range
+            found = found | F.col(column).between(r["a"], r["b"])
+    return found
+
+
 def dedup_order_lines(
     spark: SparkSession, landing: str, store: TableStore, checkpoint: str, max_files_per_trigger: int = 32
 ) -> DataFrame:
     """Stream order lines into bronze keeping only the first arrival of each line key.
 
-    A streaming aggregation keeps, per line key (NULL parts grouping
-    together, so keys compare null-safely), the best row seen so far and
-    when the key was first and last seen; its state lives in the state store,
-    partitioned by key, so a micro-batch costs what it brings rather than the
-    size of the table. Each batch appends the keys first seen in it. Lines
-    arrive in landing order, so a key's first batch holds its earliest line.
+    A micro-batch keeps the first of its own copies (keys compare null-safely) and drops the
+    lines whose key is stored. The stream holds no state, however long it runs: the stored table is what
+    it remembers, so a repeat is dropped however late it comes, also after a restart. Order
+    ids grow with time and files are sorted by them, so the lookup reads little more than the
+    part of the table near the batch's orders. Lines arrive in landing order, so the first
+    batch with a key holds its earliest line.
     """
-    lines = read_feed_stream(spark, landing, "order_items", max_files_per_trigger)
-    row = F.struct(*[F.col(c) for c in lines.columns])
-    # In a streaming query the current timestamp is the micro-batch's own time.
-    seen = lines.select(*LINE_KEY, row.alias("row"), _arrival_order().alias("_order"),
-                        F.current_timestamp().alias("_batch_time"))
-    best = seen.groupBy(*LINE_KEY).agg(
-        F.min_by("row", "_order").alias("row"),
-        F.min("_batch_time").alias("_first_seen"),
-        F.max("_batch_time").alias("_last_seen"),
-    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.where(F.col("_first_seen") == F.col("_last_seen")).select("row.*")
-        store.write_load("bronze", "order_items", fresh, batch_id)
+        first = latest_one_per_key(batch, list(LINE_KEY), [_arrival_order()]).persist()
+        try:
+            stored = _earlier(store, "bronze", "order_items", batch_id)
+            fresh = first
+            if stored is not None:
+                fresh = anti_join_null_safe(first, stored.where(_near(first, "order_id")), list(LINE_KEY))
+            store.write_load("bronze", "order_items", fresh.sortWithinPartitions("order_id"), batch_id)
+        finally:
+            first.unpersist()
 
-    query = (
-        best.writeStream.outputMode("update").foreachBatch(handle)
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
+    _run(read_feed_stream(spark, landing, "order_items", max_files_per_trigger), handle, checkpoint)
     return store.read("bronze", "order_items")
 
 

@@ -218,7 +218,8 @@ def test_stream_dedup_restart_neither_loses_nor_repeats(spark):
     t = [dt.datetime(2024, 1, d, tzinfo=UTC) for d in (1, 2, 3)]
     b1 = [(1, 1, 5, 2, 1.0, None, t[0]), (1, 1, 5, 1, 1.0, None, t[0]), (1, 2, None, 1, 2.0, 0.1, t[0])]
     b2 = [(1, 1, 5, 9, 9.0, None, t[1]), (1, 2, None, 4, 2.0, 0.1, t[1]), (2, 1, 6, 1, 3.0, None, t[1])]
-    b3 = [(2, 1, 6, 7, 3.0, None, t[2]), (3, 1, 6, 1, 3.0, None, t[2])]
+    # Very late repeats of the first batch, one without a product, after a restart.
+    b3 = [(2, 1, 6, 7, 3.0, None, t[2]), (3, 1, 6, 1, 3.0, None, t[2]), (1, 1, 5, 8, 1.0, None, t[2]), (1, 2, None, 8, 1.0, None, t[2])]
     landing, ckpt = os.path.join(scratch(), "landing"), os.path.join(scratch(), "ckpt")
     store = TableStore(spark, scratch())
     _write_batches(spark, landing, [b1, b2])

@@ -32,3 +32,15 @@ def test_table_matches_duckdb_statement(spark, root, duck, name, sql):
 def test_fact_stocks_incremental_appends_second_snapshot_once(spark, root, duck):
     got = retail.fact_stocks_incremental(spark, root)
     assert_same_rows(got, duck.execute(retail.FACT_STOCKS_SQL).fetchall())
+
+
+def test_stock_fact_takes_a_load_per_date_and_none_twice(spark, root, duck):
+    store, dims = retail.stock_dimensions(spark, root, "stock-history")
+    stocks, dates = retail.read_table(spark, root, "stocks"), retail.month_ends(*retail.ORDER_PERIOD)
+    retail.append_missing_snapshots(store, stocks, dates[:2])
+    assert retail.append_stock_facts(store, dims) == dates[:2]
+    retail.append_missing_snapshots(store, stocks, dates)
+    assert retail.append_stock_facts(store, dims) == dates[2:]
+    assert retail.append_stock_facts(store, dims) == []
+    assert len(store.loads("gold", "fact_stocks")) == 36
+    assert_same_rows(store.read("gold", "fact_stocks"), duck.execute(retail.FACT_STOCKS_MONTH_ENDS_SQL).fetchall())

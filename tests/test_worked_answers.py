@@ -124,6 +124,7 @@ def test_month_ends_are_appended_once(spark, folder, tmp_path):
     assert retail.append_missing_snapshots(store, stocks, days[:1]) == days[:1]
     assert retail.append_missing_snapshots(store, stocks, days) == days[1:]
     assert retail.append_missing_snapshots(store, stocks, days) == []
+    assert len(store.loads("silver", "stocks_snapshot")) == 2
     assert_same_rows(store.read("silver", "stocks_snapshot"), [
         (1, 10, 5, days[0]), (1, 10, 3, days[1]), (1, 13, 7, days[1]), (2, 12, 2, days[1])])
 
