@@ -16,17 +16,25 @@ for _i, _chars in enumerate(_GROUPS):
     _GROUP[[ord(c) for c in _chars]] = _i
 
 
-def windows(text: str, start: int, end: int) -> list[np.ndarray]:
-    """Features of text[start:end] and its surroundings, in overlapping windows over all of it."""
-    first, last = max(0, start - BEFORE), min(len(text), end + AFTER)
-    out = []
-    for at in range(first, max(first + 1, last - WINDOW + STEP), STEP):
-        codes = np.array([min(ord(c), 127) for c in text[at : min(last, at + WINDOW)]])
-        x = np.zeros((WINDOW, _FEATURES), np.float32)
-        x[np.arange(len(codes)), _GROUP[codes]] = 1
-        x[max(0, start - at) : max(0, end - at), _INSIDE] = 1
-        out.append(x)
-    return out
+def cut(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Overlapping windows over all characters from ``first`` to ``last``: whose they are, and their starts."""
+    n = np.maximum(1, -(-(last - first - WINDOW + STEP) // STEP))
+    run = np.repeat(np.arange(len(n)), n)
+    return run, first[run] + STEP * (np.arange(len(run)) - np.repeat(np.cumsum(n) - n, n))
+
+
+def groups(text: str) -> np.ndarray:
+    """The group of each character."""
+    return _GROUP[np.minimum(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32), 127)]
+
+
+def features(text: str, start: int, end: int) -> np.ndarray:
+    """A window's characters as the network is trained on them; start to end is the candidate."""
+    codes = groups(text)
+    x = np.zeros((WINDOW, _FEATURES), np.float32)
+    x[np.arange(len(codes)), codes] = 1
+    x[start:end, _INSIDE] = 1
+    return x
 
 
 def _spread(x: np.ndarray) -> np.ndarray:
@@ -45,6 +53,44 @@ class SecretNetwork:
     shift: np.ndarray
     threshold: float = 1.0
 
+    def score_runs(self, codes: np.ndarray, first: np.ndarray, start: np.ndarray, end: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """The highest score of any window of each candidate, start to end; its surroundings are first to last.
+
+        All positions are in ``codes``, the groups of one text or several in a row. A convolution over
+        characters is a sum of table rows, one for each two neighbours, so nothing is multiplied.
+        """
+        kernel = np.zeros((_WIDTH, 2, _OTHER + 2, _FILTERS), np.float32)       # by place, inside or not, group; the last is none
+        by_place = self.kernel.reshape(_FEATURES, _WIDTH, _FILTERS).transpose(1, 0, 2)
+        kernel[:, :, : _OTHER + 1] = by_place[:, None, : _OTHER + 1]
+        kernel[:, 1] += by_place[:, None, _INSIDE]
+        single = kernel.reshape(_WIDTH, -1, _FILTERS)
+        n = single.shape[1]
+        pairs = [(single[k][:, None] + single[k + 1]).reshape(n * n, _FILTERS) for k in (0, 2)]
+        pairs[0] = pairs[0] + self.bias
+        run, at = cut(first, last)
+        length = np.minimum(last[run] - at, WINDOW)
+        scores, rest = np.empty(len(run)), np.maximum(self.bias, 0)
+        order = np.argsort(length, kind="stable")
+        for own in np.array_split(order, -(-len(order) // 1024)) if len(order) else []:
+            size = min(WINDOW, int(length[own[-1]]) + _WIDTH - 1)
+            place = at[own, None] + np.arange(size)
+            group = codes[np.minimum(place, len(codes) - 1)].astype(np.int64)
+            group[place >= last[run[own], None]] = _OTHER + 1
+            group += (_OTHER + 2) * ((place >= start[run[own], None]) & (place < end[run[own], None]))
+            two = group[:, :-1] * n + group[:, 1:]
+            wide = size - _WIDTH + 1
+            hidden = pairs[0][two[:, :wide]]
+            hidden += pairs[1][two[:, 2 : wide + 2]]
+            hidden += single[4][group[:, 4:]]
+            np.maximum(hidden, 0, out=hidden)
+            left = WINDOW - _WIDTH + 1 - wide       # positions after the text
+            top = np.maximum(hidden.max(1), rest) if left else hidden.max(1)
+            mean = (hidden.sum(1) + left * rest) / (WINDOW - _WIDTH + 1)
+            scores[own] = 1 / (1 + np.exp(-np.clip(np.concatenate([top, mean], 1) @ self.out + self.shift[0], -30, 30)))
+        best = np.zeros(len(first))
+        np.maximum.at(best, run, scores)
+        return best
+
     def score(self, x: np.ndarray) -> np.ndarray:
         return np.concatenate([self._forward(_spread(x[i : i + 256]))[-1] for i in range(0, len(x), 256)] or [np.empty(0)])
 

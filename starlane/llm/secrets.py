@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-import hashlib
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlane.llm.secret_network import SecretNetwork, train, windows
+from starlane.llm.secret_network import AFTER, BEFORE, WINDOW, SecretNetwork, cut, features, groups, train
 
 KINDS = ("assign", "access", "hex", "network")
 _ASSIGN = re.compile(r"""(?:(?ai:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{8,}")
 _WORDS = ("passw", "secret", "token", "api")
 
 Span = tuple[str, int, int]
@@ -39,42 +39,53 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
-    """Runs of 16 or more characters of keys and tokens that hold a digit."""
-    return [m.span() for m in _CANDIDATE.finditer(text) if any(c.isdigit() for c in m[0])]
+    """Runs of 8 or more characters that keys, tokens and passwords are made of; long words are, too."""
+    return [m.span() for m in _CANDIDATE.finditer(text)]
 
 
 def _overlaps(start: int, end: int, spans: list[Span]) -> bool:
     return any(s < end and start < e for _, s, e in spans)
 
 
-def fit_network(docs: DataFrame, documents: int = 20_000, per_label: int = 1500, recall: float = 0.98) -> SecretNetwork | None:
+def _surroundings(runs: list[tuple[int, int]], size: int) -> tuple[np.ndarray, ...]:
+    """first, start, end and last of candidates within a text of ``size`` characters."""
+    start, end = np.array(runs, np.int64).reshape(-1, 2).T
+    return np.maximum(0, start - BEFORE), start, end, np.minimum(size, end + AFTER)
+
+
+def fit_network(docs: DataFrame, documents: int = 20_000, per_label: int = 3000, recall: float = 0.98) -> SecretNetwork | None:
     """Learn what the patterns' findings look like.
 
-    The candidates of about ``documents`` documents, drawn from all, are labelled by whether a
-    pattern covers them; at most ``per_label`` of each label, chosen by hash, reach the driver.
-    None if there are too few to learn from.
+    The candidates of about ``documents`` documents, chosen by a hash of their text, are labelled by
+    whether a pattern covers them. They are cut into windows, all of whose places count alike; at
+    most ``per_label`` windows of each label, again by hash, reach the driver. None if there are
+    too few to learn from.
     """
 
     def label(batches):
         for batch in batches:
             found = []
             for text in batch["text"].to_pylist():
-                spans = pattern_spans(text) if (runs := candidates(text)) else []
-                for start, end in runs:
-                    near = text[max(0, start - 200) : min(end, start + 1000) + 200]
-                    found.append((int(_overlaps(start, end, spans)), near, min(start, 200), min(start, 200) + min(end - start, 1000)))
+                spans, runs = pattern_spans(text), candidates(text)
+                first, start, end, last = _surroundings(runs, len(text))
+                for k, at in zip(*(c.tolist() for c in cut(first, last))):
+                    near, covered = text[at : min(at + WINDOW, int(last[k]))], _overlaps(*runs[k], spans)
+                    # Most words are no secrets: an eighth of them is enough to choose from.
+                    if covered or zlib.crc32(near.encode("utf-8", "replace")) % 8 == 0:
+                        found.append((int(covered), near, max(0, int(start[k]) - at), max(0, min(len(near), int(end[k]) - at))))
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], ["label", "near", "start", "end"])
 
     texts = docs.where("text is not null").select("text")
     share = min(1.0, documents / max(1, texts.count()))
-    seen = texts.sample(share, seed=11).mapInArrow(label, "label long, near string, start long, end long").persist()
+    chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    seen = chosen.mapInArrow(label, "label long, near string, start long, end long").persist()
     rows = [r for k in (0, 1) for r in seen.where(F.col("label") == k).distinct()
             .orderBy(F.xxhash64("near", "start"), "near", "start", "end").limit(per_label).collect()]
     seen.unpersist()
-    # Each once more without its surroundings: a secret can stand anywhere.
-    bare = lambda r: windows(r.near[r.start : r.end], 0, r.end - r.start)
-    pairs = [(w, r.label) for r in rows for w in windows(r.near, r.start, r.end) + bare(r)]
+    pairs = [(features(r.near, r.start, r.end), r.label) for r in rows]
+    # Long ones once more without their surroundings: a key can stand anywhere, a short password is known by its name.
+    pairs += [(features(r.near[r.start : r.end], 0, r.end - r.start), r.label) for r in rows if r.end - r.start >= 16]
     if not pairs:
         return None
     x, y = zip(*pairs)
@@ -90,20 +101,32 @@ def find_secrets(docs: DataFrame, network: SecretNetwork | None) -> DataFrame:
     NULL texts have no spans.
     """
 
+    def add_scored(texts, out):
+        """Add what the network finds; a few texts are scored as one row of characters."""
+        runs, parts, before = [], [], 0
+        for i, text in enumerate(texts):
+            own = [r for r in candidates(text) if not (out[i] and _overlaps(*r, out[i]))]
+            runs += [(i, *r) for r in own]
+            parts.append([c + before for c in _surroundings(own, len(text))])
+            before += len(text)
+        if runs:
+            scores = network.score_runs(groups("".join(texts)), *(np.concatenate(c) for c in zip(*parts)))
+            for k in np.flatnonzero(scores >= network.threshold).tolist():
+                i, start, end = runs[k]
+                out[i].append(("network", start, end))
+
     def find(batches):
         for batch in batches:
-            out, open_runs = [], []
-            for i, text in enumerate(batch["text"].to_pylist()):
-                out.append(pattern_spans(text or ""))
-                if text and network:
-                    open_runs += [(i, s, e, windows(text, s, e)) for s, e in candidates(text) if not _overlaps(s, e, out[i])]
-            if open_runs:
-                scores = network.score(np.stack([w for *_, own in open_runs for w in own]))
-                at = 0
-                for i, start, end, own in open_runs:
-                    if scores[at : at + len(own)].max() >= network.threshold:
-                        out[i].append(("network", start, end))
-                    at += len(own)
+            texts = [t or "" for t in batch["text"].to_pylist()]
+            out = [pattern_spans(t) for t in texts]
+            at = 0
+            while network and at < len(texts):
+                end, size = at, 0
+                while end < len(texts) and size < 1_000_000:
+                    size += len(texts[end])
+                    end += 1
+                add_scored(texts[at:end], out[at:end])
+                at = end
             spans = [[{"kind": k, "start": s, "end": e} for k, s, e in sorted(o, key=lambda s: (s[1], KINDS.index(s[0])))] for o in out]
             kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(spans, kind)], ["doc_id", "spans"])
