@@ -40,11 +40,8 @@ class QualityModel:
         return score
 
 
-def _blocks(text: bytes, most: int | None = None) -> list[bytes]:
-    """All blocks of a text, or ``most`` of them spread evenly over it."""
-    count = -(-len(text) // BLOCK)
-    chosen = range(count) if most is None or count <= most else np.linspace(0, count - 1, most).astype(int)
-    return [text[i * BLOCK : (i + 1) * BLOCK] for i in chosen]
+def _blocks(text: bytes) -> list[bytes]:
+    return [text[i : i + BLOCK] for i in range(0, len(text), BLOCK)]
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
@@ -79,12 +76,12 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = 2000, blocks: int = 16) -> QualityModel:
+def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = 2000) -> QualityModel:
     """Learn from labelled documents that are not held out.
 
-    At most ``per_label`` documents of each label are read, chosen by a hash of their id, and of
-    each at most ``blocks`` blocks spread over the whole text. Half of them build the
-    dictionaries; the others calibrate the score, weighted to the labels' true shares.
+    At most ``per_label`` documents of each label are read, chosen by a hash of their id, with
+    their whole texts. Half of them build the dictionaries; the others calibrate the score,
+    weighted to the labels' true shares.
     NULL labels, ids and texts are left out.
     """
     known = labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("int").alias("label"))
@@ -96,7 +93,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = 2000, block
 
     def cut(batches):
         for batch in batches:
-            parts = [_blocks(t, blocks) for t in batch["text"].to_pylist()]
+            parts = [_blocks(t) for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["label"], pa.array(parts, pa.list_(pa.binary()))], ["doc_id", "label", "parts"])
 
