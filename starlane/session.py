@@ -46,3 +46,13 @@ def reliable_checkpoint(df):
         return df.checkpoint(eager=True)
     finally:
         df.unpersist()
+
+
+def stored(df, purpose: str):
+    """Write ``df`` once as Parquet in the shared folder and read it back.
+
+    Cuts the lineage: a lost executor costs a read, not a recomputation.
+    """
+    path = new_work_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
