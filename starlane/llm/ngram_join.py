@@ -15,9 +15,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlane.llm.components import connected_components
 from starlane.llm.shingles import Similarity, bitmap, shingle_set
-from starlane.llm.storage import bounded, stored
+from starlane.llm.storage import bounded
+from starlane.operators.components import connected_components
+from starlane.session import stored
 
 
 def _set_id(hashes: np.ndarray) -> bytes | None:

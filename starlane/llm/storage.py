@@ -1,25 +1,13 @@
-"""Intermediate tables of the corpus jobs, kept in the cluster's shared folder."""
+"""Which stored tables of the corpus jobs are small enough to send to all executors."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlane.session import new_work_folder
-
 _BROADCAST_ROWS = 500_000
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` once below ``spark.checkpoint.dir`` and read it back.
-
-    Cuts the lineage: a lost executor costs a read, not a recomputation.
-    """
-    path = new_work_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def bounded(small: DataFrame, items: Column | None = None) -> DataFrame:
     """A stored table of short rows, marked for broadcast up to 500,000 rows; else a join shuffles both sides.
 

@@ -22,7 +22,8 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlane.llm.storage import bounded, stored
+from starlane.llm.storage import bounded
+from starlane.session import stored
 from starlane.session import new_work_folder
 
 _END = "\r\n\r\n"
