@@ -23,8 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlane.llm.storage import bounded
-from starlane.session import stored
-from starlane.session import new_work_folder
+from starlane.session import new_work_folder, stored
 
 _END = "\r\n\r\n"
 _PIECE = 1 << 22                # bytes that are inflated at a time
