@@ -2,64 +2,60 @@
 
 from __future__ import annotations
 
+import os
 from bisect import bisect_left
+from collections import Counter
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlane.llm.token_counts import prefix_tokens
+from starlane.session import stored
+
 LENGTHS = (2048, 4096, 8192, 16384)
 _GROUP = 50_000     # pieces packed together; more would not fill sequences noticeably better
 
 
-def _best_fit(sizes: list[int], lengths: tuple[int, ...], opened: int) -> tuple[list[int], list[int]]:
-    """Best fit of ``sizes``, largest first: the bin of each, and the room left in each bin.
+def _filled(size: int, length: int, waiting: int) -> int:
+    """How full a sequence of ``length`` gets with a piece of ``size`` and the largest ``waiting`` ones that fit."""
+    room = length - size
+    while fits := waiting & ((2 << room) - 1):
+        room -= fits.bit_length() - 1
+    return length - room
+
+
+def pack_group(sizes: list[int], lengths: tuple[int, ...], overhead: int) -> tuple[list[int], list[int]]:
+    """Best fit of ``sizes`` (descending, from 1): the bin of each piece, and each bin's length.
 
-    A piece goes where it leaves the least room; if it fits nowhere, a bin of length ``opened``
-    starts, or of the shortest length that holds it.
+    A piece goes where it leaves the least room. If it fits nowhere, a bin opens with the length
+    that costs least for what it will hold, judged by the pieces still to come. A bin costs its
+    length plus ``overhead``. At the end each bin shrinks to the shortest length that holds its contents.
     """
+    count = Counter(sizes)
+    waiting = sum(1 << size for size in count)      # bit s is set while a piece of size s is to come
     rooms: dict[int, list[int]] = {}
-    open_rooms = 0      # bit r is set while some bin has room r
-    bins, left = [], []
+    open_rooms = 0                                  # bit r is set while some bin has room r
+    bins, filled = [], []
     for size in sizes:
-        fitting = open_rooms >> size
-        if fitting:
+        count[size] -= 1
+        if not count[size]:
+            waiting ^= 1 << size
+        if fitting := open_rooms >> size:
             room = size + (fitting & -fitting).bit_length() - 1
-            same = rooms[room]
-            at = same.pop()
-            if not same:
+            at = rooms[room].pop()
+            if not rooms[room]:
                 open_rooms ^= 1 << room
         else:
-            room = max(opened, lengths[bisect_left(lengths, size)])
-            at = len(left)
-            left.append(0)
+            room = min(lengths[bisect_left(lengths, size):], key=lambda n: (n + overhead) / _filled(size, n, waiting))
+            at = len(filled)
+            filled.append(0)
         room -= size
-        same = rooms.setdefault(room, [])
-        if not same:
-            open_rooms |= 1 << room
-        same.append(at)
+        rooms.setdefault(room, []).append(at)
+        open_rooms |= 1 << room
         bins.append(at)
-        left[at] = room
-    return bins, left
-
-
-def pack_group(sizes: list[int], lengths: tuple[int, ...], overhead: int) -> tuple[list[int], list[int]]:
-    """Bins of ``sizes`` (descending) and each bin's length, at the least total cost.
-
-    Every permitted length is tried as the one that new bins open with. Then each bin shrinks to
-    the shortest length that holds its contents. A bin costs its length plus ``overhead``.
-    """
-    best = None
-    for opened in lengths:
-        bins, left = _best_fit(sizes, lengths, opened)
-        filled = [0] * len(left)
-        for at, size in zip(bins, sizes):
-            filled[at] += size
-        final = [lengths[bisect_left(lengths, f)] for f in filled]
-        cost = sum(final) + overhead * len(final)
-        if best is None or cost < best[0]:
-            best = cost, bins, final
-    return best[1:] if best else ([], [])
+        filled[at] += size
+    return bins, [lengths[bisect_left(lengths, f)] for f in filled]
 
 
 def pack(docs: DataFrame, length: Column, lengths: tuple[int, ...] = LENGTHS, overhead: int = 64) -> DataFrame:
@@ -75,7 +71,8 @@ def pack(docs: DataFrame, length: Column, lengths: tuple[int, ...] = LENGTHS, ov
     """
     lengths = tuple(sorted(lengths))
     most = lengths[-1] - 1
-    own = docs.select(F.col("doc_id").cast("long"), F.coalesce(length.cast("long"), F.lit(0)).alias("length"))
+    # Stored first, so that a task that runs again finds its rows in the same places.
+    own = stored(docs.select(F.col("doc_id").cast("long"), F.coalesce(length.cast("long"), F.lit(0)).alias("length")), "text-lengths")
     pieces = own.select("doc_id", "length", F.explode(F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(most))).alias("start"))
     pieces = pieces.select("doc_id", "start", F.least(F.col("length") - F.col("start"), F.lit(most)).alias("size"))
     total = own.agg(F.sum(F.greatest(F.ceil(F.col("length") / most), F.lit(1)))).first()[0] or 0
@@ -99,3 +96,9 @@ def pack(docs: DataFrame, length: Column, lengths: tuple[int, ...] = LENGTHS, ov
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ``documents`` packed for a byte-level model: lengths are UTF-8 bytes."""
     return pack(spark.read.parquet(f"{folder}/documents.parquet"), F.octet_length("text"))
+
+
+def documents_by_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The ``documents`` packed by their token counts; offset, start and size count tokens."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack(prefix_tokens(spark.read.parquet(f"{folder}/documents.parquet"), path), F.col("n_tokens"))

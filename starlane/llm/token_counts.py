@@ -80,3 +80,16 @@ def document_token_counts(spark: SparkSession, folder: str, tokenizer_dir: str |
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     counted = prefix_tokens(spark.read.parquet(f"{folder}/documents.parquet"), path)
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def documents_within_budget(spark: SparkSession, folder: str, tokenizer_dir: str | None = None, budget: int = 2048) -> DataFrame:
+    """The longest prefix of each of the ``documents`` that has at most ``budget`` tokens.
+
+    Returns doc_id, n_tokens (of the whole text), n_chars (of the prefix) and text (the prefix; NULL stays NULL).
+    """
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    # The text travels with the id, so that nothing is joined afterwards.
+    counted = prefix_tokens(docs.select(F.struct("doc_id", "text").alias("doc_id"), "text"), path)
+    cut = counted.select("doc_id.*", "n_tokens", longest_prefix("changes", F.lit(budget)).alias("n_chars"))
+    return cut.select("doc_id", "n_tokens", "n_chars", F.expr("substring(text, 1, cast(n_chars as int))").alias("text"))

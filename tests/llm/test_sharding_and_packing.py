@@ -1,11 +1,13 @@
 """Shards and packed sequences: whole, within their bounds, on skewed and odd rows."""
 
+import random
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from starlane.llm.packing import LENGTHS, pack
+from starlane.llm.packing import LENGTHS, documents_by_tokens, pack, pack_group, packed_documents
 from starlane.llm.sharding import document_shards, shard_rows
+from starlane.llm.token_counts import document_token_counts
 
 
 def check_shards(rows, shards, slack):
@@ -71,3 +73,43 @@ def test_packing_is_whole_and_tight(spark):
 
 def test_pack_nothing(spark):
     assert pack(spark.createDataFrame([], "doc_id long, text string"), F.length("text")).count() == 0
+
+
+def test_each_sequence_opens_at_its_own_length():
+    # 7 takes 3 in a sequence of 10; for 6 and 6 one of 12 is cheaper than two of 10; 2 gets the shortest.
+    assert pack_group([7, 6, 6, 3], (5, 10, 12), 0) == ([0, 1, 1, 0], [10, 12])
+    assert pack_group([12, 2], (5, 10, 12), 0) == ([0, 1], [12, 5])
+    assert pack_group([], (5,), 0) == ([], [])
+
+
+def test_close_to_the_cheapest_packing():
+    """Against all ways to group up to seven pieces."""
+    lengths, rng = (8, 12, 20), random.Random(5)
+
+    def cheapest(sizes):
+        if not sizes:
+            return 0
+        first, rest, best = sizes[0], sizes[1:], 10**9
+        for chosen in range(2 ** len(rest)):
+            held = first + sum(s for i, s in enumerate(rest) if chosen >> i & 1)
+            if held <= lengths[-1]:
+                best = min(best, min(n for n in lengths if n >= held) + 1 + cheapest([s for i, s in enumerate(rest) if not chosen >> i & 1]))
+        return best
+
+    spent = least = 0
+    for _ in range(100):
+        sizes = sorted((rng.randrange(1, 21) for _ in range(rng.randrange(1, 8))), reverse=True)
+        bins, final = pack_group(sizes, lengths, 1)
+        for at, length in enumerate(final):
+            held = sum(s for b, s in zip(bins, sizes) if b == at)
+            assert length == min(n for n in lengths if n >= held)
+        spent, least = spent + sum(final) + len(final), least + cheapest(sizes)
+    assert spent <= 1.1 * least
+
+
+def test_documents_are_whole_in_bytes_and_in_tokens(spark, root):
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).alias("n"))
+    whole = lambda packed: {r.doc_id: r.n for r in packed.groupBy("doc_id").agg(F.sum("size").alias("n")).collect()}
+    assert whole(packed_documents(spark, root)) == {r.doc_id: r.n for r in docs.collect()}
+    counts = {r.doc_id: r.n_tokens for r in document_token_counts(spark, root).collect()}
+    assert whole(documents_by_tokens(spark, root)) == counts

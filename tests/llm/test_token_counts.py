@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starlane.llm.bpe import prefix_counter
-from starlane.llm.token_counts import longest_prefix, prefix_tokens, tokens_before, unpacked
+from starlane.llm.token_counts import documents_within_budget, longest_prefix, prefix_tokens, tokens_before, unpacked
 
 TEXTS = [
     "", None, " \n\t", "Hello, world! It's 12345 o'clock.", "'re you're 'r 'LL", "internationalization tokenization",
@@ -70,5 +70,14 @@ def test_budgets(spark, path, count):
         assert counted.select(tokens_before("changes", F.lit(length))).first()[0] == count(text[:length])
 
 
+def test_documents_within_budget(spark, tmp_path, count):
+    docs = spark.createDataFrame(enumerate(TEXTS), "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    for row in documents_within_budget(spark, str(tmp_path), budget=9).collect():
+        text = TEXTS[row.doc_id]
+        assert row.text == (text and text[: row.n_chars]) and row.n_tokens == count(text or "")
+        assert row.n_chars == max(k for k in range(min(len(text or ""), 2000) + 1) if count((text or "")[:k]) <= 9)
+
+
 def test_empty_table(spark, path):
     assert prefix_tokens(spark.createDataFrame([], "doc_id long, text string"), path).count() == 0
