@@ -1,8 +1,9 @@
 """Benchmark passages in training texts, found by winnowing.
 
-Of each text only the smallest hash of 4 neighbouring words is kept in every window of 7 of them.
-A shared run of 10 words holds such a window on both sides, hence a shared hash; documents without
-one are done. The others are compared word by word. Everything runs as DataFrame operations.
+Of each text only the smallest hash of 4 neighbouring words is kept in every window of 7 of them,
+with its place. A shared run of 10 words holds such a window on both sides, hence a shared hash.
+From the places of shared hashes, hits are extended: every run of 10 words around one is compared
+word by word. Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
@@ -15,7 +16,9 @@ from pyspark.sql import functions as F
 from starlane.session import stored
 
 WINDOW, _GRAM = 10, 4           # words
-_BROADCAST_ROWS = 500_000       # benchmark passages up to this many are sent to all executors
+_BROADCAST_ROWS = 500_000       # benchmark passages up to this many, and up to
+_BROADCAST_BYTES = 64 << 20     # this size together, are sent to all executors
+_PLACE = 2**30 - 1              # bits of a fingerprint that hold its place; a text has fewer words
 _SEPARATORS = "[\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"
 
 
@@ -29,11 +32,15 @@ def _shifted(values: str, by: int, combine: str) -> Column:
 
 
 def _winnowed(hashes: DataFrame, length: int) -> DataFrame:
-    """Adds ``kept``: hashes of which any run of ``length`` words has one, the same in every text."""
+    """Adds ``kept``: hashes of which any run of ``length`` words has one, the same in every text.
+
+    The upper bits are the hash, the lower ones its place in the text.
+    """
     gram, reach, out = min(_GRAM, length), 1, hashes.withColumn("kept", F.col("hashes"))
     while reach < gram:
         step = min(reach, gram - reach)
         out, reach = out.withColumn("kept", _shifted("kept", step, "xxhash64(a, b)")), reach + step
+    out = out.withColumn("kept", F.expr(f"transform(kept, (h, i) -> (h & ~{_PLACE}L) | i)"))
     window, reach = length - gram + 1, 1
     while reach < window:
         step = min(reach, window - reach)
@@ -49,16 +56,27 @@ def _hashed(rows: DataFrame, *keep: str) -> DataFrame:
     return words.select(*keep, F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
 
 
-def _bounded(small: DataFrame) -> DataFrame:
-    """A stored table, marked for broadcast if it is small; else both sides are shuffled."""
-    return F.broadcast(small) if small.count() <= _BROADCAST_ROWS else small
+def _hash(fingerprint: str) -> Column:
+    return F.col(fingerprint).bitwiseAND(~_PLACE)
+
+
+def _bounded(small: DataFrame, size: Column) -> DataFrame:
+    """A stored table, marked for broadcast if it is small; else both sides are shuffled. ``size``: bytes of a row."""
+    rows, held = small.agg(F.count("*"), F.sum(size)).first()
+    return F.broadcast(small) if rows <= _BROADCAST_ROWS and (held or 0) <= _BROADCAST_BYTES else small
 
 
-def _windows(words: DataFrame, lengths: list[int], *keep: str) -> DataFrame:
-    """All runs of each length: ``length``, ``start`` and the words as one text."""
-    runs = words.select(*keep, "words", F.explode(F.array(*map(F.lit, lengths))).alias("length")).where("size(words) >= length")
-    cut = "transform(sequence(0, size(words) - length), i -> array_join(slice(words, i + 1, length), ' '))"
-    return runs.select(*keep, "length", F.posexplode(F.expr(cut)).alias("start", "passage"))
+def _runs(words: DataFrame, starts: str, *keep: str) -> DataFrame:
+    """Runs of ``length`` words at each of ``starts`` (an expression): ``start`` and the words as one text."""
+    cut = f"transform({starts}, i -> struct(i as start, array_join(slice(words, i + 1, length), ' ') as passage))"
+    return words.where("size(words) >= length").select(*keep, "length", F.explode(F.expr(cut)).alias("run")).select(*keep, "length", "run.*")
+
+
+def _around_hits(texts: DataFrame, lengths: list[int]) -> DataFrame:
+    """All runs of each length that hold a hit, given the ``places`` of the hits in a text."""
+    each = texts.select("*", F.explode(F.array(*map(F.lit, lengths))).alias("length"))
+    near = f"flatten(transform(places, p -> sequence(p - length + least(length, {_GRAM}), p)))"
+    return _runs(each, f"filter(array_distinct({near}), i -> i between 0 and size(words) - length)", "doc_id")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -87,17 +105,17 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     if known is None:
         return counted.select("doc_id", "n_words", F.lit(0).cast("long").alias("n_hit"), F.array().cast("array<string>").alias("items"))
 
-    prints = _bounded(stored(known.distinct(), "benchmark-fingerprints"))
-    suspects = stored(signed.select("doc_id", F.explode("prints").alias("print")).join(prints, "print").select("doc_id").distinct(), "suspects")
+    prints = _bounded(stored(known.select(_hash("print").alias("hash")).distinct(), "benchmark-fingerprints"), F.lit(8))
+    found = signed.select("doc_id", F.explode("prints").alias("print")).withColumn("hash", _hash("print")).join(prints, "hash")
+    # A text has no more places than words.
+    hits = found.groupBy("doc_id").agg(F.collect_set(F.col("print").bitwiseAND(_PLACE).cast("int")).alias("places"))
+    hits = stored(hits, "hits")
 
-    passages = None
-    for length in lengths:
-        own = _windows(items.where(F.col("length") == length), [length], "item_id")
-        passages = own if passages is None else passages.unionByName(own)
+    passages = _runs(items, "sequence(0, size(words) - length)", "item_id")
     passages = passages.groupBy("length", "passage").agg(F.collect_set(F.col("item_id").cast("string")).alias("items"))
-    passages = _bounded(stored(passages, "passages"))
-    texts = docs.select("doc_id", "text").join(suspects, "doc_id").select("doc_id", _words(exact).alias("words"))
-    hits = _windows(texts, lengths, "doc_id").join(passages, ["length", "passage"])
+    passages = _bounded(stored(passages, "passages"), F.octet_length("passage") + F.octet_length(F.array_join("items", " ")))
+    texts = docs.select("doc_id", "text").join(hits, "doc_id").select("doc_id", "places", _words(exact).alias("words"))
+    hits = _around_hits(texts, lengths).join(passages, ["length", "passage"])
     # A passage adds the words that those before it in the document don't reach.
     hits = hits.select("doc_id", "start", (F.col("start") + F.col("length")).alias("end"), "items")
     reached = F.expr("coalesce(max(end) over (partition by doc_id order by start, end rows between unbounded preceding and 1 preceding), 0)")

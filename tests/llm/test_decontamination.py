@@ -52,6 +52,17 @@ def test_equal_to_brute_force(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, (_, hit, _) in want.items() if not hit}
 
 
+def test_very_long_words_and_repeated_ids(spark, monkeypatch):
+    """Texts without blanks are single words of any length; such passages are too large to send to all tasks."""
+    monkeypatch.setattr("starlane.llm.decontamination._BROADCAST_BYTES", 1000)
+    long = ["\u6f22" * 20_000 + str(i) for i in range(12)]
+    items = spark.createDataFrame([("a", " ".join(long)), ("b", long[3])], "item_id string, text string")
+    docs = spark.createDataFrame(
+        [(1, "x " * 50 + " ".join(long[1:11]) + " y"), (2, " ".join(long[:3])), (3, long[3]), (4, "x " * 30), (4, "y " * 40 + long[3])], "doc_id long, text string")
+    found = {(r.doc_id, r.n_words, r.n_hit, *r["items"]) for r in find_contamination(docs, items).collect()}
+    assert found == {(1, 61, 10, "a", "b"), (2, 3, 0), (3, 1, 1, "b"), (4, 30, 1, "b"), (4, 41, 1, "b")}
+
+
 def test_empty_tables(spark):
     docs, items = (spark.createDataFrame(r, s) for r, s in (
         ([(1, "a b")], "doc_id long, text string"), ([(1, "a b")], "item_id long, text string")))
