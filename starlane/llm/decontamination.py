@@ -13,6 +13,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlane.llm.storage import bounded
 from starlane.session import stored
 
 WINDOW, _GRAM = 10, 4           # words
@@ -109,7 +110,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = signed.select("doc_id", F.explode("prints").alias("print")).withColumn("hash", _hash("print")).join(prints, "hash")
     # A text has no more places than words.
     hits = found.groupBy("doc_id").agg(F.collect_set(F.col("print").bitwiseAND(_PLACE).cast("int")).alias("places"))
-    hits = stored(hits, "hits")
+    hits = bounded(stored(hits, "hits"), F.size("places"))
 
     passages = _runs(items, "sequence(0, size(words) - length)", "item_id")
     passages = passages.groupBy("length", "passage").agg(F.collect_set(F.col("item_id").cast("string")).alias("items"))
