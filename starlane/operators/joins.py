@@ -1,4 +1,4 @@
-"""Join helpers: null-safe anti joins, SQL NOT IN."""
+"""Join helpers: small sides sent to all executors, null-safe anti joins, SQL NOT IN."""
 
 from __future__ import annotations
 
@@ -6,6 +6,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+SENT_BYTES = 200_000_000
+
+
+def sent_if_small(side: DataFrame) -> DataFrame:
+    """``side``, marked for broadcast if its rows take at most 200 MB in memory; else a join may shuffle.
+
+    Spark's own threshold is far lower, so a wide table would be shuffled to meet a catalogue of a
+    few MB. The rows are measured, so ``side`` should be cheap to read: a stored table or a cached one.
+    """
+    text = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in side.schema.fields if isinstance(f.dataType, T.StringType)]
+    row = sum(text, F.lit(8 * (len(side.columns) + 2)))
+    size = side.agg(F.sum(row.cast("long"))).first()[0] or 0
+    return F.broadcast(side) if size <= SENT_BYTES else side
 
 
 def null_safe_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]):

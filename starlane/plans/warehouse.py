@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlane.functions.columns import date_key, date_parts, full_name
-from starlane.operators.joins import anti_join_null_safe
+from starlane.operators.joins import anti_join_null_safe, sent_if_small
 from starlane.operators.keys import dense_keys
 from starlane.operators.latest import smallest_tuple_per_key
 
@@ -56,13 +56,12 @@ def orders_sales(
     NULL. Names are ``first || ' ' || last`` and NULL when either part is.
     ``sent_product`` adds ``sent_product_id``, the product id as the line gave it.
 
-    Plan: lookups keyed on header columns (customers, staffs, stores) are
-    joined to the order headers first - headers are several times fewer than
-    lines, and a left join through the header gives the same rows as one
-    after it. Products are denormalised with brands and categories likewise.
-    The lines then take two joins, on ``order_id`` and ``product_id``.
-    Spark broadcasts the sides that its statistics show to be small, and
-    adaptive execution splits a hot product or order.
+    Plan: customers are joined to the order headers, of which there are several
+    times fewer than lines; a left join through the header gives the same rows
+    as one after it. Lines and headers meet on ``order_id``. The catalogue is
+    sent to all executors while it is small enough, so the joined rows aren't
+    shuffled again, and a hot product needs no task of its own. Names of staffs,
+    stores, brands and categories come last, so no shuffle carries them.
     """
     lines = order_items.select(
         "order_id", "item_id", F.col("product_id").alias("_line_product_id"),
@@ -80,24 +79,14 @@ def orders_sales(
         F.col("order_id").alias("_h_order_id"), F.col("customer_id").alias("_h_customer_id"),
         F.col("staff_id").alias("_h_staff_id"), F.col("store_id").alias("_h_store_id"), "order_date",
     )
-    h = h.join(cust, h["_h_customer_id"] == cust["_c_id"], "left")
-    h = h.join(staff, h["_h_staff_id"] == staff["_s_id"], "left")
-    h = h.join(store, h["_h_store_id"] == store["_st_id"], "left")
-    h = h.select("_h_order_id", "order_date", "customer_id", "customer_name", "staff_id", "staff_name",
-                 "store_id", "store_name")
-
-    prod = products.select("product_id", "product_name", "brand_id", "category_id")
-    prod = (
-        prod.join(b, prod["brand_id"] == b["_b_id"], "left")
-        .join(c, prod["category_id"] == c["_k_id"], "left")
-        .select("product_id", "product_name", "brand_name", "category_name")
-    )
+    h = h.join(cust, h["_h_customer_id"] == cust["_c_id"], "left").drop("_h_customer_id", "_c_id")
+    prod = sent_if_small(products.select("product_id", "product_name", "brand_id", "category_id"))
 
-    # The header and product sides grow with the data: Spark sizes them from
-    # scan statistics and, with adaptive execution, from the shuffled bytes,
-    # and broadcasts them only below its threshold.
-    x = lines.join(h, lines["order_id"] == h["_h_order_id"], "left")
+    x = lines.join(h, lines["order_id"] == h["_h_order_id"], "left").drop("_h_order_id")
     x = x.join(prod, x["_line_product_id"] == prod["product_id"], "left")
+    x = x.join(staff, x["_h_staff_id"] == staff["_s_id"], "left")
+    x = x.join(store, x["_h_store_id"] == store["_st_id"], "left")
+    x = x.join(b, x["brand_id"] == b["_b_id"], "left").join(c, x["category_id"] == c["_k_id"], "left")
     sent = [F.col("_line_product_id").alias("sent_product_id")] if sent_product else []
     return x.select(*SALES_COLUMNS, *sent)
 
@@ -179,9 +168,12 @@ def _lookup(rows: DataFrame, key: DataFrame, id_col: str, sk_col: str) -> DataFr
 
 
 def _lookups(rows: DataFrame, dims: list[tuple[DataFrame, str, str]]) -> DataFrame:
-    """Several key lookups, each against the dimension's (id, sk) columns."""
+    """Several key lookups, each against the dimension's (id, sk) columns.
+
+    Only a dimension of more than some million members makes the rows move.
+    """
     for dim, id_col, sk_col in dims:
-        rows = _lookup(rows, _key_table(dim, id_col, sk_col), id_col, sk_col)
+        rows = _lookup(rows, sent_if_small(_key_table(dim, id_col, sk_col)), id_col, sk_col)
     return rows
 
 

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from starlane.operators import joins
 from starlane.plans import warehouse as W
 from starlane.plans.corrections import erase_customers, reload_month, store_fact_by_month
 from starlane.sources.tables import TableStore
@@ -78,3 +79,19 @@ def test_erased_customers_are_in_no_file(spark, tmp_path):
     assert glob.glob(f"{tmp_path}/bronze/store_orders/_load=1/*.parquet") == untouched
     assert store.row_count("gold", "fact_sales") == 4
     assert {r[2:] for r in map(tuple, erase_customers(store, listed).collect())} == {(0, 0)}
+
+
+def broadcasts(df):
+    return df._jdf.queryExecution().optimizedPlan().toString().count("strategy=broadcast")
+
+
+def test_a_small_catalogue_never_moves_the_sales(spark, tmp_path, monkeypatch):
+    rows = [sale(1, 1, 10, 5, dt.date(2022, 12, 1)), sale(2, 1, 11, None, None)]
+    store, fact = gold(spark, str(tmp_path), rows)
+    want = sorted(map(tuple, fact.collect()), key=str)
+    assert broadcasts(fact) == 5     # four dimensions and the calendar
+    monkeypatch.setattr(joins, "SENT_BYTES", 0)
+    dims = [store.read("gold", n) for n in ("dim_products", "dim_customers", "dim_staffs", "dim_stores", "dim_date")]
+    moved = W.fact_sales(store.read("silver", "orders_sales"), *dims)
+    assert broadcasts(moved) == 1
+    assert sorted(map(tuple, moved.collect()), key=str) == want
