@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlane.operators.joins import anti_join_null_safe
+from starlane.operators.joins import anti_join_null_safe, sent_if_small
 from starlane.plans import warehouse as W
 from starlane.sources.tables import LOAD, TableStore
 
@@ -55,10 +55,10 @@ ERASED = (
 
 def _erase(store: TableStore, layer: str, name: str, column: str, emptied: tuple[str, ...] | None, keys: DataFrame) -> int:
     """Delete rows whose ``column`` is among ``keys``, or empty some of their columns; returns how many."""
-    listed = keys.select(F.col(keys.columns[0]).alias("_key")).distinct()
+    listed = keys.select(F.col(keys.columns[0]).alias("_key")).withColumn("_listed", F.lit(True))
 
     def marked(rows: DataFrame) -> DataFrame:
-        return rows.join(listed.withColumn("_listed", F.lit(True)), F.col(column) == F.col("_key"), "left").drop("_key")
+        return rows.join(listed, F.col(column) == F.col("_key"), "left").drop("_key")
 
     stored = store.read_slices(layer, name)
     # A number per load that holds a listed customer; all other loads keep their files.
@@ -81,10 +81,17 @@ def erase_customers(store: TableStore, listed: DataFrame) -> DataFrame:
     which keys to empty, so a run that stopped part-way is finished by another. Returns a row
     per table: layer, table_name, rows_deleted and rows_changed.
     """
-    listed = listed.select("customer_id").where("customer_id is not null").distinct()
-    members = store.read("gold", "dim_customers").join(listed, "customer_id", "left_semi").select("customer_sk")
-    counts = []
-    for layer, name, column, emptied in ERASED:
-        n = _erase(store, layer, name, column, emptied, members if column == "customer_sk" else listed)
-        counts.append((layer, name, n if emptied is None else 0, 0 if emptied is None else n))
+    listed = listed.select("customer_id").where("customer_id is not null").distinct().persist()
+    members = store.read("gold", "dim_customers").join(sent_if_small(listed), "customer_id", "left_semi")
+    members = members.select("customer_sk").distinct().persist()
+    try:
+        # Requests are few beside the tables, so the tables' rows stay where they are.
+        keys = {"customer_sk": sent_if_small(members), "customer_id": sent_if_small(listed)}
+        counts = []
+        for layer, name, column, emptied in ERASED:
+            n = _erase(store, layer, name, column, emptied, keys[column])
+            counts.append((layer, name, n if emptied is None else 0, 0 if emptied is None else n))
+    finally:
+        listed.unpersist()
+        members.unpersist()
     return store.spark.createDataFrame(counts, "layer string, table_name string, rows_deleted bigint, rows_changed bigint")

@@ -95,3 +95,15 @@ def test_a_small_catalogue_never_moves_the_sales(spark, tmp_path, monkeypatch):
     moved = W.fact_sales(store.read("silver", "orders_sales"), *dims)
     assert broadcasts(moved) == 1
     assert sorted(map(tuple, moved.collect()), key=str) == want
+
+
+def test_erasing_sends_the_requests_to_the_tables(spark, tmp_path, monkeypatch):
+    store, fact = gold(spark, str(tmp_path), [sale(1, 1, 10, 5, dt.date(2022, 12, 1)), sale(2, 1, 11, 6, None)])
+    store.write_first("gold", "fact_sales", fact)
+    for name in ("store_orders", "customers"):
+        store.write_first("bronze", name, spark.createDataFrame([(5,), (6,)], "customer_id long"))
+    written, replace = [], TableStore.replace
+    monkeypatch.setattr(TableStore, "replace", lambda self, layer, name, df, *more, **kw: written.append(broadcasts(df)) or replace(self, layer, name, df, *more, **kw))
+    erase_customers(store, spark.createDataFrame([(5,), (5,), (None,)], "customer_id long"))
+    assert written == [1] * 5
+    assert [r["customer_id"] for r in store.read("bronze", "customers").collect()] == [6]
