@@ -30,7 +30,12 @@ def unpacked(changes: bytes) -> np.ndarray:
     return np.concatenate([*parts, np.frombuffer(changes[at:], np.int8)])
 
 
-def prefix_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
+def _fitting(changes: bytes, budget: int) -> int:
+    within = np.flatnonzero(np.cumsum(unpacked(changes), dtype=np.int64) <= budget)
+    return int(within[-1]) + 1 if len(within) else 0
+
+
+def prefix_tokens(docs: DataFrame, tokenizer: str, budget: int | None = None) -> DataFrame:
     """Token counts of whole texts and of all their prefixes.
 
     ``tokenizer`` is the path of a byte-level BPE vocabulary with word ends, in the JSON format of
@@ -41,6 +46,8 @@ def prefix_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     signed byte per character (a longer prefix can need fewer tokens), or five bytes for a character
     of more than 127 tokens, such as a letter under a long stack of marks; ``unpacked`` reads both. A position inside a
     composed character has the count before that character. A NULL text counts as empty.
+    With a ``budget``, ``n_chars`` takes the place of ``changes``: the length in characters of the
+    longest prefix of at most so many tokens. No second Python process is needed to find it.
     """
     with open(tokenizer, encoding="utf-8") as f:
         vocabulary = docs.sparkSession.sparkContext.broadcast(f.read())
@@ -50,13 +57,14 @@ def prefix_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
         for batch in batches:
             changes = [counter.changes(t or "") for t in batch["text"].to_pylist()]
             totals = [int(unpacked(c).sum(dtype=np.int64)) for c in changes]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["n_bytes"], pa.array(totals, pa.int64()), pa.array(changes, pa.binary())],
-                ["doc_id", "n_bytes", "n_tokens", "changes"])
+            last = pa.array(changes, pa.binary()) if budget is None else pa.array([_fitting(c, budget) for c in changes], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["n_bytes"], pa.array(totals, pa.int64()), last], names)
 
+    kept = "changes binary" if budget is None else "n_chars long"
+    names = ["doc_id", "n_bytes", "n_tokens", kept.split()[0]]
     texts = docs.select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(count, f"doc_id {kind}, n_bytes long, n_tokens long, changes binary")
+    return texts.mapInArrow(count, f"doc_id {kind}, n_bytes long, n_tokens long, {kept}")
 
 
 @F.pandas_udf(LongType())
@@ -68,11 +76,7 @@ def tokens_before(changes: pd.Series, position: pd.Series) -> pd.Series:
 @F.pandas_udf(LongType())
 def longest_prefix(changes: pd.Series, budget: pd.Series) -> pd.Series:
     """Length in characters of the longest prefix of at most ``budget`` tokens."""
-    def fit(c, most):
-        within = np.flatnonzero(np.cumsum(unpacked(c), dtype=np.int64) <= most)
-        return int(within[-1]) + 1 if len(within) else 0
-
-    return pd.Series([fit(c, b) for c, b in zip(changes, budget)])
+    return pd.Series([_fitting(c, b) for c, b in zip(changes, budget)])
 
 
 def document_token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = None, limit: int = 2048) -> DataFrame:
@@ -90,6 +94,5 @@ def documents_within_budget(spark: SparkSession, folder: str, tokenizer_dir: str
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     # The text travels with the id, so that nothing is joined afterwards.
-    counted = prefix_tokens(docs.select(F.struct("doc_id", "text").alias("doc_id"), "text"), path)
-    cut = counted.select("doc_id.*", "n_tokens", longest_prefix("changes", F.lit(budget)).alias("n_chars"))
+    cut = prefix_tokens(docs.select(F.struct("doc_id", "text").alias("doc_id"), "text"), path, budget).select("doc_id.*", "n_tokens", "n_chars")
     return cut.select("doc_id", "n_tokens", "n_chars", F.expr("substring(text, 1, cast(n_chars as int))").alias("text"))

@@ -73,7 +73,10 @@ def test_budgets(spark, path, count):
 def test_documents_within_budget(spark, tmp_path, count):
     docs = spark.createDataFrame(enumerate(TEXTS), "doc_id long, text string")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
-    for row in documents_within_budget(spark, str(tmp_path), budget=9).collect():
+    cut = documents_within_budget(spark, str(tmp_path), budget=9)
+    plan = cut._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "EvalPython" not in plan     # one Python process a task
+    for row in cut.collect():
         text = TEXTS[row.doc_id]
         assert row.text == (text and text[: row.n_chars]) and row.n_tokens == count(text or "")
         assert row.n_chars == max(k for k in range(min(len(text or ""), 2000) + 1) if count((text or "")[:k]) <= 9)
