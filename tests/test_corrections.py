@@ -107,3 +107,12 @@ def test_erasing_sends_the_requests_to_the_tables(spark, tmp_path, monkeypatch):
     erase_customers(store, spark.createDataFrame([(5,), (5,), (None,)], "customer_id long"))
     assert written == [1] * 5
     assert [r["customer_id"] for r in store.read("bronze", "customers").collect()] == [6]
+
+
+def test_late_sales_are_found_by_their_keys_alone(spark):
+    day = dt.date(2022, 12, 1)
+    rows = spark.createDataFrame([(1, 1, 7, day), (1, 2, None, day), (2, 1, None, day), (2, 1, None, day), (3, 1, 7, None)],
+                                 "order_id long, item_id long, sent_product_id long, order_date date")
+    late = W.late_sales(rows, rows.where("order_id = 1"))
+    assert broadcasts(late) == 1
+    assert sorted(map(tuple, late.collect())) == [(2, 1, None, day)] * 2
