@@ -61,6 +61,12 @@ def csv_header(spark: SparkSession, path: str) -> list[str]:
     return [v for v in row["r"]]
 
 
+def _breaks_in_fields(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted field runs over a line's end: the first line where one does has an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_feed_csv(
     spark: SparkSession, path: str, schema: T.StructType | None = None, table: str | None = None
 ) -> DataFrame:
@@ -74,9 +80,9 @@ def read_feed_csv(
     types = {f.name: f.dataType for f in declared.fields}
     header = csv_header(spark, path)
     file_schema = T.StructType([T.StructField(h, types.get(h, T.StringType()), True) for h in header])
-    # Only text can hold line breaks; a file without text columns is read in splits.
+    # Only text can hold line breaks; a file without any in its fields is read in splits.
     text = any(isinstance(f.dataType, T.StringType) for f in file_schema.fields)
-    df = spark.read.options(**CSV_OPTIONS, multiLine=text).schema(file_schema).csv(path)
+    df = spark.read.options(**CSV_OPTIONS, multiLine=text and _breaks_in_fields(spark, path)).schema(file_schema).csv(path)
     cols = [
         (F.col(f.name) if f.name in header else F.lit(None).cast(f.dataType)).alias(f.name)
         for f in declared.fields
