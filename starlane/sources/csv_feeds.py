@@ -10,6 +10,11 @@ feed still reads correctly. Zip codes stay text and keep leading zeros.
 
 from __future__ import annotations
 
+import os
+import shutil
+import uuid
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -100,3 +105,35 @@ def write_feed_csv(df: DataFrame, folder: str) -> None:
         .mode("errorifexists")
         .csv(folder)
     )
+
+
+def write_feed_file(df: DataFrame, path: str) -> None:
+    """Write ``df`` as the one CSV feed file ``path``.
+
+    In a folder that all executors mount, every task puts its rows into their place in the file, so
+    no task handles the whole table. Other file systems can't write a file in parts: one task does.
+    """
+    spark, hadoop = df.sparkSession, df.sparkSession._jvm.org.apache.hadoop.fs
+    staging, target = hadoop.Path(f"{path}-parts-{uuid.uuid4().hex[:12]}"), hadoop.Path(path)
+    fs = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    mounted, whole = fs.getUri().getScheme() == "file", target.toUri().getPath()
+
+    def put(place):
+        """Copy a part without its header to where it belongs; a repeated task writes the same again."""
+        part, start, skip = place
+        with open(part, "rb") as source, open(os.open(whole, os.O_WRONLY | os.O_CREAT, 0o644), "wb") as out:
+            source.seek(skip)
+            out.seek(start + skip)
+            shutil.copyfileobj(source, out, 1 << 20)
+
+    write_feed_csv(df if mounted else df.coalesce(1), staging.toString())
+    parts = sorted((s.getPath().toString(), s.getLen()) for s in fs.listStatus(staging) if s.getPath().getName().startswith("part-"))
+    if mounted:
+        # Each part starts with the header, which only the first one keeps.
+        header = len(spark.read.option("lineSep", "\r\n").text(parts[0][0]).first()[0].encode()) + 2
+        starts = accumulate((size - header for _, size in parts), initial=0)
+        places = [(hadoop.Path(part).toUri().getPath(), start, header if i else 0) for i, ((part, _), start) in enumerate(zip(parts, starts))]
+        spark.sparkContext.parallelize(places, len(places)).foreach(put)
+    else:
+        fs.rename(hadoop.Path(parts[0][0]), target)
+    fs.delete(staging, True)

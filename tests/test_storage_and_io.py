@@ -14,7 +14,7 @@ from starlane.operators.history import loads_by_landing_date, read_as_of
 from starlane.operators.layout import cluster, compact, file_stats
 from starlane.plans.history_jobs import roll_back_customers
 from starlane.plans.retail import bronze_stocks_upsert
-from starlane.sources.csv_feeds import landing_inventory, read_feed_csv, write_feed_csv
+from starlane.sources.csv_feeds import landing_inventory, read_feed_csv, write_feed_csv, write_feed_file
 from starlane.sources.feeds import FEED_SCHEMAS
 from starlane.sources.tables import SchemaMismatchError, TableStore
 from starlane.streaming import feeds as streams
@@ -257,3 +257,24 @@ def test_overwrite_schema_mode_replaces_the_table(spark):
     batch = spark.createDataFrame([(3, "c", "online")], "id long, v string, channel string")
     assert store.append("bronze", "t", batch, schema_mode="overwrite")
     assert [tuple(r) for r in store.read("bronze", "t").collect()] == [(3, "c", "online")]
+
+
+def test_feed_file_is_written_and_read_by_many_tasks(spark):
+    """One file with one header, whichever tasks wrote it; only line breaks inside fields need a single reader."""
+    rows = [(i, f'brand "{i}", é') for i in range(500)]
+    path = f"{scratch()}/brands.csv"
+    write_feed_file(spark.createDataFrame(rows, "brand_id long, brand_name string").repartitionByRange(5, "brand_id"), path)
+    lines = open(path, encoding="utf-8", newline="").read().split("\r\n")
+    assert lines[:2] == ["brand_id,brand_name", '0,"brand ""0"", é"'] and len(lines) == 502 and lines[-1] == ""
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        back = read_feed_csv(spark, path, table="brands")
+        assert sorted(map(tuple, back.collect())) == rows and back.rdd.getNumPartitions() > 1
+        broken = spark.createDataFrame([(1, "two\r\nlines"), (2, 'a "\n" b')] + rows[3:], "brand_id long, brand_name string")
+        write_feed_file(broken, f"{path}.csv")
+        assert sorted(map(tuple, read_feed_csv(spark, f"{path}.csv", table="brands").collect())) == sorted(map(tuple, broken.collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    write_feed_file(broken.limit(0), f"{path}.none.csv")
+    assert read_feed_csv(spark, f"{path}.none.csv", table="brands").count() == 0
