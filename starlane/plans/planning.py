@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlane.functions.columns import month_start
+from starlane.operators.joins import sent_if_small
 from starlane.plans.sales import read_sales_lines
 from starlane.session import reliable_checkpoint
 from starlane.sources.feeds import read_table
@@ -34,7 +35,8 @@ def bought_together(order_items: DataFrame, min_orders: int = 2, block: int = 20
     held = order_items.where("order_id is not null and product_id is not null and quantity > 0")
     baskets = reliable_checkpoint(held.select("order_id", "product_id").distinct())
     products = reliable_checkpoint(baskets.groupBy("product_id").agg(F.count("*").alias("n")))
-    frequent = baskets.join(products.where(F.col("n") >= min_orders), "product_id", "left_semi")
+    # The catalogue is sent to the baskets, so the orders of a popular product stay spread over many tasks.
+    frequent = baskets.join(sent_if_small(products.where(F.col("n") >= min_orders)), "product_id", "left_semi")
     blocks = frequent.groupBy("order_id").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"), F.count("*").alias("size")).where("size > 1")
     placed = frequent.join(blocks.drop("size"), "order_id").withColumn("own", F.expr("cast(pmod(hash(product_id), blocks) as int)"))
     # A pair of blocks (i, j) with i <= j takes one product from each; within a block, i = j.
@@ -44,7 +46,7 @@ def bought_together(order_items: DataFrame, min_orders: int = 2, block: int = 20
     pairs = met.groupBy(F.least("x", "y").alias("product_a"), F.greatest("x", "y").alias("product_b")).agg(F.count("*").alias("orders"))
     pairs = pairs.where(F.col("orders") >= min_orders)
     for side in ("a", "b"):
-        pairs = pairs.join(products.toDF(f"product_{side}", f"n_{side}"), f"product_{side}")
+        pairs = pairs.join(sent_if_small(products.toDF(f"product_{side}", f"n_{side}")), f"product_{side}")
     every = baskets.select(F.countDistinct("order_id")).first()[0]
     return pairs.select(
         "product_a", "product_b", "orders", (F.col("orders") / F.col("n_a")).alias("confidence_a_b"), (F.col("orders") / F.col("n_b")).alias("confidence_b_a"),

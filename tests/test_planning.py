@@ -84,3 +84,19 @@ def test_numbering_by_two_columns_in_many_ranges(spark):
 
 def test_customer_history_of_the_feed(spark, root, duck):
     assert_same_rows(history_jobs.dim_customers_history(spark, root), duck.execute(history_jobs.DIM_CUSTOMERS_HISTORY_SQL).fetchall())
+
+
+@pytest.fixture
+def nothing_sent_by_size(spark):
+    """Spark's own choice of joins as for large tables."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_orders_of_a_popular_product_stay_spread(spark, nothing_sent_by_size):
+    """No join brings all orders, or all pairs, of one product together in a task."""
+    items = spark.createDataFrame([(o, p, 1) for o in range(20) for p in (7, o % 3)], "order_id long, product_id long, quantity long")
+    plan = bought_together(items)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [order_id" in plan and "SortMergeJoin [product_" not in plan
