@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starlane.functions.columns import net_amount, utc_date, utc_instant
+from starlane.operators.joins import sent_if_small
 from starlane.operators.latest import latest_per_key
 from starlane.operators.layout import range_bucket
 from starlane.operators.merges import watermark_filter
@@ -278,7 +279,7 @@ def fact_sales_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 def revenue_by_brand_year(fact: DataFrame, dim_products: DataFrame, calendar: DataFrame) -> DataFrame:
     """Star join: fact rows with brand (via product key) and year (via date key), summed."""
-    prod = dim_products.select(F.col("product_sk").alias("_psk"), "brand_name")
+    prod = sent_if_small(dim_products.select(F.col("product_sk").alias("_psk"), "brand_name"))
     cal = F.broadcast(calendar.select(F.col("date_sk").alias("_dsk"), "year"))
     x = fact.join(prod, fact["product_sk"] == prod["_psk"], "left").join(cal, fact["date_sk"] == cal["_dsk"], "left")
     return x.groupBy("brand_name", "year").agg(

@@ -14,6 +14,7 @@ from starlane.operators.history import version_spans
 from starlane.operators.keys import dense_keys_by
 from starlane.plans import history_jobs, planning
 from starlane.plans.planning import bought_together, forecast_units
+from starlane.plans.retail import revenue_by_brand_year
 from starlane.plans.sales import read_sales_lines
 from tests.conftest import assert_same_rows
 
@@ -100,3 +101,11 @@ def test_orders_of_a_popular_product_stay_spread(spark, nothing_sent_by_size):
     items = spark.createDataFrame([(o, p, 1) for o in range(20) for p in (7, o % 3)], "order_id long, product_id long, quantity long")
     plan = bought_together(items)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin [order_id" in plan and "SortMergeJoin [product_" not in plan
+
+
+def test_star_report_leaves_the_fact_in_place(spark, nothing_sent_by_size):
+    fact = spark.createDataFrame([(1, 1, 2, 5.0, None), (None, 1, 1, 3.0, 0.5)], "product_sk long, date_sk long, quantity long, list_price double, discount double")
+    products, days = spark.createDataFrame([(1, "b")], "product_sk long, brand_name string"), spark.createDataFrame([(1, 2022)], "date_sk long, year int")
+    report = revenue_by_brand_year(fact, products, days)
+    assert "SortMergeJoin" not in report._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in report.collect()} == {("b", 2022, 1, 2, 10.0), (None, 2022, 1, 1, 1.5)}
