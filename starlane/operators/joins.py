@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starlane.session import reliable_checkpoint
+
 SENT_BYTES = 200_000_000
 
 
@@ -23,14 +25,6 @@ def sent_if_small(side: DataFrame) -> DataFrame:
     return F.broadcast(side) if size <= SENT_BYTES else side
 
 
-def null_safe_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]):
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def anti_join_null_safe(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``source`` whose key (compared null-safely) occurs in no ``target`` row."""
     t = target.select(*keys).dropDuplicates()
@@ -42,6 +36,25 @@ def anti_join_null_safe(source: DataFrame, target: DataFrame, keys: Sequence[str
     return source.join(t, cond, "left_anti")
 
 
+def missing_keys(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Distinct keys of ``source`` (NULLs equal each other) that occur in no ``target`` row.
+
+    Keys are grouped, not joined: copies meet within each task first, and both sides are shuffled once.
+    """
+    marked = source.select(*keys, F.lit(False).alias("_known")).unionByName(target.select(*keys, F.lit(True).alias("_known")))
+    return marked.groupBy(*keys).agg(F.bool_or("_known").alias("_known")).where("not _known").drop("_known")
+
+
+def rows_with_missing_keys(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of :func:`anti_join_null_safe`, for a ``source`` that ``target`` holds mostly or wholly.
+
+    Only keys are compared; the few that are missing are then sent to where the rows are.
+    """
+    missing = reliable_checkpoint(missing_keys(source, target, keys)).toDF(*(f"_m_{k}" for k in keys))
+    same = [source[k].eqNullSafe(missing[f"_m_{k}"]) for k in keys]
+    return source.join(sent_if_small(missing), same, "left_semi")
+
+
 def not_in(source: DataFrame, column: str, values: DataFrame, values_column: str | None = None) -> DataFrame:
     """Rows of ``source`` for which ``column NOT IN (values)`` is true in SQL logic.
 

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlane.operators.joins import anti_join_null_safe
+from starlane.operators.joins import rows_with_missing_keys
 
 
 class DuplicateSourceKeyError(ValueError):
@@ -50,7 +50,7 @@ def anti_join_append(target: DataFrame, source: DataFrame, keys: Sequence[str])
     Duplicates within the source are all kept, so a replay of the same batch
     adds nothing while a first delivery keeps its repeated rows.
     """
-    return anti_join_null_safe(source, target, keys)
+    return rows_with_missing_keys(source, target, keys)
 
 
 def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:

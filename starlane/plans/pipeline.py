@@ -19,7 +19,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlane.operators.joins import null_safe_condition
+from starlane.operators.joins import missing_keys
 from starlane.operators.latest import latest_per_key
 from starlane.operators.merges import (
     anti_join_append,
@@ -30,6 +30,7 @@ from starlane.operators.merges import (
 )
 from starlane.plans import warehouse as W
 from starlane.plans.sales import stock_at
+from starlane.session import reliable_checkpoint
 from starlane.sources.feeds import FEED_KEYS, FEED_NAMES, FEED_SCHEMAS
 from starlane.sources.tables import TableStore
 
@@ -167,7 +168,9 @@ def _load_current(store: TableStore, spec: TableSpec) -> str:
     exists, changes = store.exists(spec.layer, spec.name), latest_per_key(spec.first(), spec.keys)
     if exists:
         stored = store.read(spec.layer, spec.name)
-        changes = changes.join(stored, null_safe_condition(changes, stored, changes.columns), "left_anti")
+        changes = reliable_checkpoint(missing_keys(changes, stored, changes.columns))
+        if changes.isEmpty():
+            return "skip"
         # A count older than the stored one changes nothing.
         both = latest_per_key(stored.withColumn("_new", F.lit(False)).unionByName(changes.withColumn("_new", F.lit(True))), spec.keys)
         changes = both.where("_new").drop("_new")
@@ -204,10 +207,7 @@ def bronze_specs(feeds: Mapping[str, DataFrame]) -> list[TableSpec]:
         if name in BRONZE_MERGE_FEEDS:
             specs.append(TableSpec(name, "bronze", "merge", keys=(default_key(name),), first=lambda f=feed: f))
         elif name == "stocks":
-            specs.append(
-                TableSpec(name, "bronze", "upsert", keys=FEED_KEYS["stocks"],
-                          first=lambda f=feed: latest_per_key(f, FEED_KEYS["stocks"]))
-            )
+            specs.append(TableSpec(name, "bronze", "upsert", keys=FEED_KEYS["stocks"], first=lambda f=feed: f))
         elif name == "store_orders":
             specs.append(TableSpec(name, "bronze", "watermark", watermark="order_date", first=lambda f=feed: f))
         else:

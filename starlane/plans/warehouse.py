@@ -21,10 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlane.functions.columns import date_key, date_parts, full_name
-from starlane.operators.joins import anti_join_null_safe, sent_if_small
+from starlane.operators.joins import anti_join_null_safe, rows_with_missing_keys, sent_if_small
 from starlane.operators.keys import dense_keys
 from starlane.operators.latest import smallest_tuple_per_key
-from starlane.session import reliable_checkpoint
 
 SALES_COLUMNS = (
     "product_id", "product_name", "brand_name", "category_name",
@@ -211,16 +210,9 @@ def late_sales(sales: DataFrame, stored_lines: DataFrame) -> DataFrame:
 
     Loads by high-water mark skip orders that arrive late. ``stored_lines``
     holds the line keys of all rows the fact has taken; keys are compared
-    null-safely, so a re-sent line of a stored key adds nothing. Only keys are
-    compared; the few that are missing are then sent to where the rows are.
+    null-safely, so a re-sent line of a stored key adds nothing.
     """
-    dated = sales.where(F.col("order_date").isNotNull())
-    # Grouping takes NULLs as equal, and both sides are shuffled once.
-    keys = dated.select(*LINE_KEY, F.lit(False).alias("_stored")).unionByName(stored_lines.select(*LINE_KEY, F.lit(True).alias("_stored")))
-    missing = keys.groupBy(*LINE_KEY).agg(F.bool_or("_stored").alias("_stored")).where("not _stored").drop("_stored")
-    missing = reliable_checkpoint(missing).toDF(*(f"_m_{k}" for k in LINE_KEY))
-    same = [dated[k].eqNullSafe(missing[f"_m_{k}"]) for k in LINE_KEY]
-    return dated.join(sent_if_small(missing), same, "left_semi")
+    return rows_with_missing_keys(sales.where(F.col("order_date").isNotNull()), stored_lines, LINE_KEY)
 
 
 def stocks_snapshot(stock_state: DataFrame, as_of: dt.date) -> DataFrame:

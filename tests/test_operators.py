@@ -140,6 +140,15 @@ def test_anti_join_append_keeps_repeats_and_replays_to_nothing(spark):
     assert anti_join_append(target.unionByName(inc), source, ["o", "i", "p"]).count() == 0
 
 
+def test_anti_join_append_leaves_source_rows_where_they_are(spark):
+    """Only keys are shuffled, so a replay of a whole feed doesn't move the feed."""
+    schema = "o long, i long, note string"
+    source = spark.createDataFrame([(n % 40, n % 3, "x") for n in range(200)] + [(None, 1, "y")], schema)
+    inc = anti_join_append(source.where("o < 39"), source, ["o", "i"])
+    assert "hashpartitioning" not in inc._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.o or 0 for r in inc.collect()) == [0] + [39] * 5
+
+
 def test_not_in_follows_three_valued_logic(spark):
     src = spark.createDataFrame([(1,), (2,), (None,)], "id long")
     with_null = spark.createDataFrame([(1,), (None,)], "id long")
